@@ -53,7 +53,8 @@ def expire_reservations(db: RailDB, as_of, literal: bool = False) -> DataFrame:
                .select("route_id", "train_id").distinct())
     else:
         hit = expiring_departures(db, expiry_limits(ticks))
-    return unticketed(db).join(hit, ["route_id", "train_id"], "left_semi")
+    return (unticketed(db).join(hit, ["route_id", "train_id"], "left_semi")
+            .select(*db.reservation.columns))
 
 
 class Expiry(NamedTuple):
