@@ -87,14 +87,19 @@ def handmade(spark) -> RailDB:
     return make_db(spark, handmade_rows())
 
 
+def none_last(row):
+    """Sort key placing nulls after values, position by position."""
+    return tuple((v is None, 0 if v is None else v) for v in row)
+
+
 def ids(df, col=None):
     col = col or df.columns[0]
-    return sorted(r[col] for r in df.collect())
+    return sorted((r[col] for r in df.collect()), key=lambda v: (v is None, 0 if v is None else v))
 
 
 def rows(df, *cols):
     cols = cols or df.columns
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=none_last)
 
 
 MONDAY = dt.datetime(2026, 3, 2)
