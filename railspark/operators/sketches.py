@@ -1,8 +1,8 @@
-"""Mergeable summaries of the reservation table: distinct counts, quantiles,
-heavy hitters.
+"""Per-route summaries of the reservation table: distinct customers, price
+quantiles, heavy hitters.
 
-All three are single aggregations that combine map-side, so a route holding
-a large share of reservations costs one partial summary per task.
+Each is an aggregation that combines map-side, so a route holding a large
+share of reservations costs one partial row or summary per task.
 """
 
 from __future__ import annotations
@@ -12,19 +12,27 @@ from pyspark.sql import functions as F
 
 from railspark.db import RailDB
 
-# HyperLogLog++ relative standard deviation; 1% keeps every estimate within
-# 5% of the true count with overwhelming probability.
-DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_customers_per_route(db: RailDB, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(route_id, n_customers_est): estimated distinct non-null customers per route."""
-    return (db.reservation.filter(F.col("route_id").isNotNull())
-            .groupBy("route_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("n_customers_est")))
+def approx_distinct_customers_per_route(db: RailDB) -> DataFrame:
+    """(route_id, n_customers_est): distinct non-null customers per route.
+
+    Counted exactly in two aggregations: distinct (route, customer) pairs,
+    de-duplicated map-side, then a count per route. Routes are many and
+    mostly small, where a HyperLogLog sketch per route would both cost a
+    fixed buffer of registers per route and task and miss small counts by
+    one (a 5% error at 20 customers); the pair shuffle carries at most one
+    row per reservation and a repeated customer (such as a group account)
+    collapses before it.
+    """
+    pairs = (db.reservation.filter(F.col("route_id").isNotNull() & F.col("customer_id").isNotNull())
+             .select("route_id", "customer_id").distinct())
+    routes = db.reservation.filter(F.col("route_id").isNotNull()).select("route_id").distinct()
+    counts = pairs.groupBy("route_id").agg(F.count("*").alias("n"))
+    return (routes.join(counts, "route_id", "left")
+            .select("route_id", F.coalesce("n", F.lit(0)).cast("double").alias("n_customers_est")))
 
 
 def approx_route_price_quantiles(db: RailDB, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
