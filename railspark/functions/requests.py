@@ -9,13 +9,38 @@ CUSTOMER_KINDS = ("add_new_customer", "modify_customer_name", "modify_customer_a
 WRITE_KINDS = CUSTOMER_KINDS + ("add_reservation", "get_ticket", "update_rail_line")
 
 
+# Arguments each kind of request carries, besides its identity and times.
+ARGUMENTS = {
+    "add_new_customer": ("customer_id", "fname", "lname", "street", "town", "postal_code"),
+    "modify_customer_name": ("customer_id", "fname", "lname"),
+    "modify_customer_address": ("customer_id", "street", "town", "postal_code"),
+    "view_customer_data": ("customer_id",),
+    "add_reservation": ("reservation_id", "customer_id", "route_id", "train_id", "price"),
+    "get_ticket": ("ticket_id", "reservation_id", "amount"),
+    "single_route_trip": ("station_id", "dest_station_id", "day"),
+    "combination_route_trip": ("station_id", "dest_station_id", "day"),
+    "train_passes_thru_station": ("station_id", "day", "time_s"),
+    "route_schedule_display": ("route_id",),
+    "route_availability": ("route_id", "day", "time_s"),
+    "update_rail_line": ("line_id", "speed_limit"),
+    "update_clock": ("clock_time",),
+}
+IDENTITY = ("request_seq", "issued_at", "received_at", "kind")
+
+
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
     """Requests of the given kinds, one row per ``request_seq``.
 
-    Rows sharing a ``request_seq`` are deliveries of the same call, so one is
-    kept. The de-duplication aggregates map-side before it shuffles.
+    Only the columns those kinds use are kept. Rows sharing a
+    ``request_seq`` are exact copies (deliveries of the same call), so a
+    ``distinct`` over the kept columns leaves one row per call; it is a hash
+    aggregation that combines map-side before it shuffles.
     """
-    return requests.filter(F.col("kind").isin(*kinds)).dropDuplicates(["request_seq"])
+    used = list(IDENTITY)
+    for kind in kinds:
+        used += [c for c in ARGUMENTS.get(kind, ()) if c not in used]
+    used = [c for c in used if c in requests.columns]
+    return requests.filter(F.col("kind").isin(*kinds)).select(*used).distinct()
 
 
 def issue_order() -> Column:
