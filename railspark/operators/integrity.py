@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railspark.db import RailDB, read_table
+from railspark.parallel import run_all
 from railspark.schema import REFERENCES, TABLE_ORDER, TABLES, Reference, references_of
 
 
@@ -119,24 +120,40 @@ def flag_rows(db: RailDB, table: str) -> DataFrame:
     return out.select(*df.columns, "key_bad", orphan.alias("orphan"))
 
 
-def snapshot_report(db: RailDB) -> tuple[DataFrame, DataFrame]:
-    """Per table: rows, rows with a bad key, rows with a dangling reference.
-
-    Returns ``(report, quarantine)``; the quarantine holds every offending row
-    as ``table_name``, ``key_bad``, ``orphan`` and the row as JSON text.
-    """
-    reports, bad_rows = [], []
+def snapshot_quarantine(db: RailDB) -> DataFrame:
+    """Every row breaking a key or reference rule: table_name, key_bad, orphan
+    and the row as JSON text."""
+    bad_rows = []
     for name in TABLES:
-        flagged = flag_rows(db, name)
-        reports.append(flagged.agg(F.lit(name).alias("table_name"),
-                                   F.count("*").alias("n_rows"),
-                                   F.count_if("key_bad").alias("n_key_bad"),
-                                   F.count_if("orphan").alias("n_orphan")))
         row = F.to_json(F.struct(*db.table(name).columns))
-        bad_rows.append(flagged.filter(F.col("key_bad") | F.col("orphan"))
+        bad_rows.append(flag_rows(db, name).filter(F.col("key_bad") | F.col("orphan"))
                         .select(F.lit(name).alias("table_name"), "key_bad", "orphan",
                                 row.alias("row")))
-    return reduce(DataFrame.unionByName, reports), reduce(DataFrame.unionByName, bad_rows)
+    return reduce(DataFrame.unionByName, bad_rows)
+
+
+def report_from_quarantine(db: RailDB, quarantine: DataFrame) -> DataFrame:
+    """Per table: all rows, and the quarantined rows with a bad key or a
+    dangling reference. Row counts read no columns; the flags come from the
+    (small) quarantine, so the rules are evaluated once."""
+    sizes = reduce(DataFrame.unionByName, [
+        db.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name in TABLES])
+    flags = quarantine.groupBy("table_name").agg(F.count_if("key_bad").alias("n_key_bad"),
+                                                 F.count_if("orphan").alias("n_orphan"))
+    return sizes.join(flags, "table_name", "left").select(
+        "table_name", "n_rows", F.coalesce("n_key_bad", F.lit(0)).alias("n_key_bad"),
+        F.coalesce("n_orphan", F.lit(0)).alias("n_orphan"))
+
+
+def snapshot_report(db: RailDB) -> tuple[DataFrame, DataFrame]:
+    """Per table: rows, rows with a bad key, rows with a dangling reference.
+
+    Returns ``(report, quarantine)``. For large tables write the quarantine
+    first and pass it, read back, to :func:`report_from_quarantine`.
+    """
+    quarantine = snapshot_quarantine(db)
+    return report_from_quarantine(db, quarantine), quarantine
 
 
 def ticket_customer_mismatches(db: RailDB) -> DataFrame:
@@ -217,11 +234,11 @@ def cascade_delete(spark: SparkSession, db: RailDB, table: str, keys: DataFrame
             lost_read = spark.read.parquet(lost_path)
             if lost_read.limit(1).count():
                 lost[name] = lost_read
-    for name in TABLE_ORDER:
-        if name not in lost and new_tables[name] is db.table(name):
-            path = f"{out_dir.rstrip('/')}/{name}"
-            db.table(name).write.mode("overwrite").parquet(path)
-            new_tables[name] = read_table(spark, path, TABLES[name][1], name)
+    unchanged = [n for n in TABLE_ORDER if new_tables[n] is db.table(n)]
+    run_all([lambda n=n: db.table(n).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{n}")
+             for n in unchanged])
+    for name in unchanged:
+        new_tables[name] = read_table(spark, f"{out_dir.rstrip('/')}/{name}", TABLES[name][1], name)
     new_db = RailDB(**{TABLES[n][0]: df for n, df in new_tables.items()})
     report = spark.createDataFrame(deleted_counts, "table_name string, n_deleted bigint")
     return new_db, report

@@ -106,28 +106,26 @@ def min_transfer_counts(db: RailDB, origin, day, max_rounds: int = 1000) -> Data
     every usable route through the last round's new stations, so round ``k``
     finds the stations ``k`` rides away. A ride goes between any two
     stations of a route running that day, as the direct search does. The
-    number of rounds is the largest fewest-ride count; each round's frontier
-    is checkpointed.
+    number of rounds is the largest fewest-ride count. Each round's new
+    routes and new stations are checkpointed; the reached set is the union
+    of those small checkpointed levels, so no round recomputes another.
     """
     usable = _checkpoint(db.route_station.select("route_id", "station_id").distinct()
                          .join(db.schedule.filter(F.col("day") == F.lit(day)).select("route_id"),
                                "route_id", "left_semi"))
     spark = usable.sparkSession
-    reached = spark.createDataFrame([(int(origin), 0)], "station_id bigint, n_routes int")
-    frontier = reached.select("station_id")
+    frontier = spark.createDataFrame([(int(origin),)], "station_id bigint")
+    reached = frontier.withColumn("n_routes", F.lit(0))
     used = spark.createDataFrame([], "route_id bigint")
     for k in range(1, max_rounds + 1):
         new_routes = _checkpoint(usable.join(frontier, "station_id", "left_semi")
                                  .select("route_id").distinct()
                                  .join(used, "route_id", "left_anti"))
-        if new_routes.limit(1).count() == 0:
-            break
-        used = _checkpoint(used.unionByName(new_routes))
+        used = used.unionByName(new_routes)
         frontier = _checkpoint(usable.join(new_routes, "route_id", "left_semi")
                                .select("station_id").distinct()
                                .join(reached.select("station_id"), "station_id", "left_anti"))
-        level = frontier.withColumn("n_routes", F.lit(k))
-        reached = _checkpoint(reached.unionByName(level))
-        if frontier.limit(1).count() == 0:
+        if frontier.isEmpty():
             break
+        reached = reached.unionByName(frontier.withColumn("n_routes", F.lit(k)))
     return reached.filter(F.col("n_routes") > 0)

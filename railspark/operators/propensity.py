@@ -35,7 +35,7 @@ NUMERIC = ["log_price", "price_missing", "dep_hour", "n_departures", "log_custom
 class Propensity(NamedTuple):
     scored: DataFrame        # reservation_id, ticketed, p_ticketed, split
     model: PipelineModel
-    test_auc: float
+    test_auc: float | None   # area under the ROC curve on the held-out split
 
 
 def labelled_reservations(db: RailDB) -> DataFrame:
@@ -83,9 +83,15 @@ def with_customer_rate(rows: DataFrame) -> DataFrame:
         .drop("_s", "_n")
 
 
-def ticketing_propensity(db: RailDB, max_iter: int = 50) -> Propensity:
-    """Train on the training split, score every reservation, report held-out AUC."""
-    rows = with_customer_rate(labelled_reservations(db))
+def ticketing_propensity(db: RailDB, max_iter: int = 20, evaluate: bool = True) -> Propensity:
+    """Train on the training split, score every reservation and, with
+    ``evaluate``, report the held-out AUC.
+
+    The feature rows are checkpointed once (to the shared checkpoint
+    folder), so fitting, scoring and evaluation read them instead of
+    repeating the joins behind them.
+    """
+    rows = with_customer_rate(labelled_reservations(db)).checkpoint(eager=True)
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["dep_day"], outputCols=["dep_day_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC + ["dep_day_vec"], outputCol="features"),
@@ -94,8 +100,10 @@ def ticketing_propensity(db: RailDB, max_iter: int = 50) -> Propensity:
     ])
     model = pipeline.fit(rows.filter(F.col("split") == "train"))
     scored = model.transform(rows)
-    auc = BinaryClassificationEvaluator(labelCol="ticketed", rawPredictionCol="rawPrediction") \
-        .evaluate(scored.filter(F.col("split") == "test"))
+    auc = None
+    if evaluate:
+        auc = BinaryClassificationEvaluator(labelCol="ticketed", rawPredictionCol="rawPrediction") \
+            .evaluate(scored.filter(F.col("split") == "test"))
     out = scored.select("reservation_id", F.col("ticketed").cast("int").alias("ticketed"),
                         vector_to_array("probability")[1].alias("p_ticketed"), "split")
     return Propensity(out, model, auc)

@@ -56,11 +56,13 @@ def validate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh folder below the shared folder; the report is written beside it.
     """
     db = load_db(spark, data_dir, strict=True)
-    report, quarantine = K.snapshot_report(db)
     out = run_dir(spark, "validate_snapshot")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    K.snapshot_quarantine(db).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine = spark.read.schema("table_name string, key_bad boolean, orphan boolean, "
+                                   "row string").parquet(f"{out}/quarantine")
+    K.report_from_quarantine(db, quarantine).write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.schema("table_name string, n_rows bigint, n_key_bad bigint, "
+                             "n_orphan bigint").parquet(f"{out}/report")
 
 
 def _validate_sql(table: str) -> str:

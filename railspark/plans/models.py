@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railspark.operators.propensity import ticketing_propensity
 from railspark.plans.common import db_of
+from railspark.session import ensure_shared_dir
 
 
 def ticketing_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticketing probability of every reservation from a model trained on 80% of them."""
-    return ticketing_propensity(db_of(spark, data_dir)).scored
+    ensure_shared_dir(spark)
+    return ticketing_propensity(db_of(spark, data_dir), evaluate=False).scored

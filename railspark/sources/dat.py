@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from railspark.db import RailDB
 from railspark.functions.clock import format_time_s
 from railspark.functions.text import null_if_empty
+from railspark.parallel import run_all
 from railspark.schema import TABLES
 
 # Output file of each table in the .dat layout, and the columns written.
@@ -86,11 +87,13 @@ def write_dat(db: RailDB, out_dir: str) -> DataFrame:
 
     Refused rows go to ``<out_dir>/_refused`` and are returned.
     """
-    refused_all = []
+    refused_all, writes = [], []
     for table, file in DAT_FILES.items():
         lines, refused = to_dat_lines(db.table(table), table)
-        lines.select("value").write.mode("overwrite").text(f"{out_dir.rstrip('/')}/{file}")
+        writes.append(lambda lines=lines, file=file: lines.select("value").write
+                      .mode("overwrite").text(f"{out_dir.rstrip('/')}/{file}"))
         refused_all.append(refused)
+    run_all(writes)
     refused = reduce(DataFrame.unionByName, refused_all)
     refused.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_refused")
     return refused

@@ -30,6 +30,7 @@ from railspark.functions.requests import CUSTOMER_KINDS, issue_order
 from railspark.operators.answers import answer_direct_trip_requests
 from railspark.operators.booking import ADDRESS_FIELDS, CUSTOMER_FIELDS, NAME_FIELDS, final_customers
 from railspark.operators.expiry import reservations_on, routes_touching, unticketed
+from railspark.parallel import run_all
 from railspark.schema import CUSTOMER, RESERVATION
 from railspark.sources import feed as P
 
@@ -284,10 +285,11 @@ def ingest_feed_stream(spark: SparkSession, feed: DataFrame, out_dir: str, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = P.check_lines(batch).persist()
+        outputs = dict((name, parse(checked)) for name, parse in P.PARSERS.items())
+        outputs["quarantine"] = P.quarantine_feed_rejects(checked)
         try:
-            for name, parse in P.PARSERS.items():
-                write_batch(parse(checked), f"{out}/{name}", batch_id)
-            write_batch(P.quarantine_feed_rejects(checked), f"{out}/quarantine", batch_id)
+            run_all([lambda name=name, df=df: write_batch(df, f"{out}/{name}", batch_id)
+                     for name, df in outputs.items()])
         finally:
             checked.unpersist()
 
