@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from railspark.db import RailDB
 
 
+_SLOT = 1 << 32
+
+
 def tickets_per_reservation(db: RailDB) -> DataFrame:
     """(reservation_id, n_tickets) over tickets naming a reservation."""
     return (db.ticket.filter(F.col("reservation_id").isNotNull())
@@ -27,11 +30,13 @@ def departures_per_pair(db: RailDB) -> DataFrame:
     """
     timed = (db.schedule.filter(F.col("day").isNotNull() & F.col("time_s").isNotNull())
              .select("route_id", "train_id", "day", "time_s").distinct())
+    # (day, time_s) ordered as one number, so the minimum is a hash aggregate.
+    slot = F.col("day").cast("bigint") * _SLOT + F.col("time_s")
     return (timed.groupBy("route_id", "train_id")
-            .agg(F.count("*").alias("n_departures"),
-                 F.min(F.struct("day", "time_s")).alias("first"))
+            .agg(F.count("*").alias("n_departures"), F.min(slot).alias("first"))
             .select("route_id", "train_id", "n_departures",
-                    F.col("first.day").alias("dep_day"), F.col("first.time_s").alias("dep_time_s")))
+                    F.floor(F.col("first") / _SLOT).cast("int").alias("dep_day"),
+                    F.pmod(F.col("first"), F.lit(_SLOT)).cast("int").alias("dep_time_s")))
 
 
 def reservation_status_report(db: RailDB) -> DataFrame:
