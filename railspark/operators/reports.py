@@ -95,3 +95,27 @@ def request_volume_by_hour(requests: DataFrame) -> DataFrame:
     return (requests.groupBy("kind", hour.alias("hour"))
             .agg(F.count_distinct("request_seq").alias("n_requests"),
                  F.count("*").alias("n_rows")))
+
+
+def route_price_summary(db: RailDB) -> DataFrame:
+    """Per route: reservations, priced ones, and min, max and mean price (exact)."""
+    return (db.reservation.filter(F.col("route_id").isNotNull()).groupBy("route_id")
+            .agg(F.count("*").alias("n_reservations"), F.count("price").alias("n_priced"),
+                 F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+                 F.avg("price").alias("mean_price")))
+
+
+def unpaid_exposure_by_weekday(db: RailDB) -> DataFrame:
+    """Per weekday: unticketed reservations departing that day and their total price.
+
+    A reservation counts once for each weekday on which its (route, train)
+    pair departs; this is the revenue that expiry would cancel that day if
+    nobody paid.
+    """
+    unpaid = db.reservation.join(db.ticket.select("reservation_id"), "reservation_id", "left_anti")
+    days = (db.schedule.filter(F.col("day").isNotNull())
+            .select("route_id", "train_id", "day").distinct())
+    return (unpaid.join(days, ["route_id", "train_id"])
+            .groupBy("day").agg(F.count("*").alias("n_unpaid"),
+                                F.coalesce(F.sum("price"), F.lit(0)).cast("bigint")
+                                .alias("unpaid_value")))

@@ -68,3 +68,27 @@ REQUEST_VOLUME_BY_HOUR_SQL = """
 SELECT kind, date_trunc('hour', issued_at) AS hour, count(DISTINCT request_seq) AS n_requests,
        count(*) AS n_rows
 FROM booking_requests GROUP BY kind, date_trunc('hour', issued_at)"""
+
+
+def route_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price statistics of every route, beside the approximate quantiles."""
+    return R.route_price_summary(db_of(spark, data_dir))
+
+
+ROUTE_PRICE_SUMMARY_SQL = """
+SELECT route_id, count(*) AS n_reservations, count(price) AS n_priced, min(price) AS min_price,
+       max(price) AS max_price, avg(price) AS mean_price
+FROM rail_reservation WHERE route_id IS NOT NULL GROUP BY route_id"""
+
+
+def unpaid_exposure_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unticketed reservations and their value per departure weekday."""
+    return R.unpaid_exposure_by_weekday(db_of(spark, data_dir))
+
+
+UNPAID_EXPOSURE_BY_WEEKDAY_SQL = """WITH
+u AS (SELECT * FROM rail_reservation r
+      WHERE NOT EXISTS (SELECT 1 FROM rail_ticket t WHERE t.reservation_id = r.reservation_id)),
+d AS (SELECT DISTINCT route_id, train_id, day FROM rail_schedule WHERE day IS NOT NULL)
+SELECT d.day, count(*) AS n_unpaid, CAST(coalesce(sum(u.price), 0) AS BIGINT) AS unpaid_value
+FROM u JOIN d ON u.route_id = d.route_id AND u.train_id = d.train_id GROUP BY d.day"""

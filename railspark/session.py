@@ -30,6 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "railspark",
     ``shuffle_partitions`` to the data (roughly input bytes / 128 MB).
     """
     builder = SparkSession.builder.appName(app_name)
+    if master is None and not _master_configured():
+        master = "local[*]"
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
@@ -42,6 +44,13 @@ def build_session(master: str = "local[*]", app_name: str = "railspark",
     return spark
 
 
+def _master_configured() -> bool:
+    """True when ``spark-submit`` (or the environment) already names a master."""
+    import os
+    return bool(os.environ.get("MASTER") or os.environ.get("PYSPARK_SUBMIT_ARGS")
+                or os.environ.get("SPARK_MASTER"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

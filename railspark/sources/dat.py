@@ -136,3 +136,24 @@ def read_delimited(spark: SparkSession, path: str, table: str) -> DataFrame:
             .option("sep", ";").option("quote", "").option("escape", "")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST").csv(path))
+
+
+def read_customers(spark: SparkSession, path: str) -> DataFrame:
+    """``Customer.dat`` / ``Customers.txt``: six ``;`` fields, text kept exactly."""
+    return read_delimited(spark, path, "rail_customer")
+
+
+def read_stations(spark: SparkSession, path: str) -> DataFrame:
+    """``Station.dat`` / ``Stations.txt``: eight ``;`` fields; hours stay text."""
+    return read_delimited(spark, path, "rail_station")
+
+
+def read_trains(spark: SparkSession, path: str) -> DataFrame:
+    """``Train.dat`` / ``Trains.txt``: six ``;`` fields; descriptions keep commas."""
+    return read_delimited(spark, path, "rail_train")
+
+
+def read_schedule(spark: SparkSession, path: str) -> DataFrame:
+    """``Route_Schedule.dat`` / ``RouteSched.txt``: ``route;day;HH:MM[:SS];train``,
+    with the time turned into ``time_s``."""
+    return read_dat(spark, path, "rail_schedule")
