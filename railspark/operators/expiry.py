@@ -44,7 +44,7 @@ def expire_reservations(db: RailDB, as_of, literal: bool = False) -> DataFrame:
     ``as_of`` is a naive timestamp (or a DataFrame of them in column
     ``as_of``: the union over all ticks). With ``literal=True`` every
     unticketed reservation departing on the current weekday is cancelled,
-    whatever the time, as the original trigger body does.
+    whatever the time (the legacy rule).
     """
     ticks = _ticks_frame(db, as_of)
     if literal:

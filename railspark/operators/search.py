@@ -6,9 +6,9 @@ stopping or not, and direction is ignored. A route *runs* on a weekday when
 ``rail_schedule`` has a row for it on that day. Repeated rows never change a
 result unless an option says so.
 
-Where a search has a ``literal`` option, ``literal=True`` returns what the
-original stored procedure's body computes rather than what its name and
-comment promise.
+Where a search has a ``literal`` option, ``literal=True`` selects its legacy
+variant, a looser definition kept so that earlier results can be reproduced;
+each function states both definitions.
 """
 
 from __future__ import annotations
@@ -66,8 +66,8 @@ def connecting_routes(db: RailDB, origin, dest, day, literal: bool = False) -> D
     the transfer station, so the join emits each triple once. The output is
     the full set of trips and so can be quadratic per transfer station; the
     transfer-station join is where adaptive skew handling splits a hub.
-    With ``literal=True`` the search is :func:`direct_routes` with the
-    intended join, which is what the original body computed.
+    With ``literal=True`` the legacy variant is returned: the direct routes
+    between the two ends, as single-route trips.
     """
     if literal:
         return direct_routes(db, origin, dest, day).select(

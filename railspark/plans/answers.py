@@ -1,4 +1,4 @@
-"""Runnable batch answers to the logged search requests, with reference SQL."""
+"""Runnable batch answers to the logged search requests, with result SQL."""
 
 from __future__ import annotations
 

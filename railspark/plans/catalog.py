@@ -1,4 +1,4 @@
-"""Discovery of the jobs that carry reference SQL."""
+"""Discovery of the jobs that carry result SQL."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import railspark.plans as plans_pkg
 
 
 def jobs_with_sql() -> dict[str, tuple[Callable, str]]:
-    """``{job name: (job function, reference SQL)}`` over all plan modules."""
+    """``{job name: (job function, result SQL)}`` over all plan modules."""
     found = {}
     for info in pkgutil.iter_modules(plans_pkg.__path__):
         module = importlib.import_module(f"{plans_pkg.__name__}.{info.name}")

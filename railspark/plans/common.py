@@ -9,7 +9,7 @@ so that every job works at any scale:
   distinct routes pass (smallest id on ties);
 * the weekday is Monday (1).
 
-The SQL fragments here state the same parameters for the reference queries
+The SQL fragments here state the same parameters for the result queries
 kept beside each job.
 """
 

@@ -1,4 +1,4 @@
-"""Runnable expiry and line-change jobs, with their reference SQL."""
+"""Runnable expiry and line-change jobs, with their result SQL."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ WHERE {_UNTICKETED_SQL}
 
 
 def expire_reservations_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original expiry body: every unticketed Monday departure, whatever the time."""
+    """Legacy expiry: every unticketed Monday departure, whatever the time."""
     return T.expire_reservations(db_of(spark, data_dir), EXPIRY_AS_OF, literal=True)
 
 

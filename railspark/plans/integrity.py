@@ -1,4 +1,4 @@
-"""Runnable integrity jobs, with reference SQL built from the declared rules."""
+"""Runnable integrity jobs, with result SQL built from the declared rules."""
 
 from __future__ import annotations
 

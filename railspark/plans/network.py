@@ -1,4 +1,4 @@
-"""Runnable network summaries, with their reference SQL."""
+"""Runnable network summaries, with their result SQL."""
 
 from __future__ import annotations
 

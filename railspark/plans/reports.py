@@ -1,4 +1,4 @@
-"""Runnable booking reports, with their reference SQL."""
+"""Runnable booking reports, with their result SQL."""
 
 from __future__ import annotations
 

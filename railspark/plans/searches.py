@@ -1,4 +1,4 @@
-"""Runnable trip and advanced network searches, with their reference SQL.
+"""Runnable trip and advanced network searches, with their result SQL.
 
 Each ``*_SQL`` constant states, over tables registered as views under their
 own names, exactly the rows the job beside it returns.
@@ -29,7 +29,8 @@ WHERE a.station_id = p.origin
 
 
 def direct_routes_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original single-route search body for the same trip."""
+    """Legacy single-route search for the same trip: the origin's running routes
+    whenever any route passes the destination."""
     db = db_of(spark, data_dir)
     return S.direct_routes(db, HUB_STATION, busiest_other_station(db), SEARCH_DAY, literal=True)
 
@@ -86,7 +87,7 @@ GROUP BY rs.route_id HAVING count(DISTINCT ls.line_id) > 1"""
 
 
 def multi_line_routes_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original multi-line search body: joined rows, not distinct lines."""
+    """Legacy multi-line search: joined rows, not distinct lines."""
     return S.multi_line_routes(db_of(spark, data_dir), literal=True)
 
 
@@ -151,7 +152,7 @@ WHERE id IN (SELECT station_id FROM c WHERE n = (SELECT count(DISTINCT id) FROM
 
 
 def stations_served_by_all_trains_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original all-trains body: joined rows counted against train rows."""
+    """Legacy all-trains search: joined rows counted against train rows."""
     return S.stations_served_by_all_trains(db_of(spark, data_dir), literal=True)
 
 
