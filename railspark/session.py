@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -17,6 +18,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (one entry per customer or line) lives in RocksDB on
+    # local disk with changelog checkpoints, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -46,7 +52,6 @@ def build_session(master: str = "local[*]", app_name: str = "railspark",
 
 def _master_configured() -> bool:
     """True when ``spark-submit`` (or the environment) already names a master."""
-    import os
     return bool(os.environ.get("MASTER") or os.environ.get("PYSPARK_SUBMIT_ARGS")
                 or os.environ.get("SPARK_MASTER"))
 
