@@ -54,33 +54,40 @@ def answer_direct_trip_requests(db: RailDB, requests: DataFrame) -> DataFrame:
     return q.join(answers, list(TRIP_ARGS)).select("request_seq", "route_id")
 
 
-def _legs(db: RailDB, args: DataFrame, end: str) -> DataFrame:
-    """(origin, dest, day, route_id, t): running routes through ``end`` and their
-    other stations ``t`` that are neither end."""
+def _leg_counts(db: RailDB, ends: DataFrame, end: str) -> DataFrame:
+    """(end, day, t, n): running routes through ``end`` that also pass ``t``.
+
+    Counted once per distinct (end, day), however many requests share it.
+    """
     rs = _route_stations(db)
-    routes = (args.join(rs.withColumnRenamed("station_id", end), end)
+    routes = (ends.join(rs.withColumnRenamed("station_id", end), end)
               .join(_running(db), ["route_id", "day"], "left_semi"))
     return (routes.join(rs.withColumnRenamed("station_id", "t"), "route_id")
-            .filter((F.col("t") != F.col("origin")) & (F.col("t") != F.col("dest")))
-            .select(*TRIP_ARGS, "route_id", "t"))
+            .filter(F.col("t") != F.col(end))
+            .groupBy(end, "day", "t").agg(F.count("*").alias("n")))
 
 
 def connecting_trip_counts(db: RailDB, args: DataFrame) -> DataFrame:
     """(origin, dest, day, n_trips) without listing the trips.
 
-    Per transfer station ``t``, with ``a`` first legs, ``b`` second legs and
-    ``c`` routes that are both, there are ``a*b - c`` trips of two different
-    routes. Only per-station counts are joined, never pairs of routes.
+    Per transfer station ``t`` (neither end), with ``a`` running routes
+    through the origin and ``t``, ``b`` through ``t`` and the destination and
+    ``c`` through all three, there are ``a*b - c`` trips of two different
+    routes. ``a`` and ``b`` are counted once per (end, day); ``c`` comes from
+    the direct routes of each request. Only per-station counts are joined,
+    never pairs of routes.
     """
-    keys = [*TRIP_ARGS, "t"]
-    first = _legs(db, args, "origin")
-    second = _legs(db, args, "dest")
-    a = first.groupBy(*keys).agg(F.count("*").alias("a"))
-    b = second.groupBy(*keys).agg(F.count("*").alias("b"))
-    c = (first.join(second, [*keys, "route_id"], "left_semi")
-         .groupBy(*keys).agg(F.count("*").alias("c")))
-    return (a.join(b, keys).join(c, keys, "left")
-            .groupBy(*TRIP_ARGS)
+    a = _leg_counts(db, args.select("origin", "day").distinct(), "origin") \
+        .withColumnRenamed("n", "a")
+    b = _leg_counts(db, args.select("dest", "day").distinct(), "dest").withColumnRenamed("n", "b")
+    c = (direct_route_answers(db, args)
+         .join(_route_stations(db).withColumnRenamed("station_id", "t"), "route_id")
+         .groupBy(*TRIP_ARGS, "t").agg(F.count("*").alias("c")))
+    per_station = (args.join(a, ["origin", "day"])
+                   .filter(F.col("t") != F.col("dest"))
+                   .join(b, ["dest", "day", "t"])
+                   .join(c, [*TRIP_ARGS, "t"], "left"))
+    return (per_station.groupBy(*TRIP_ARGS)
             .agg(F.sum(F.col("a") * F.col("b") - F.coalesce("c", F.lit(0))).alias("n_trips")))
 
 
