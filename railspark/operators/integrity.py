@@ -174,71 +174,90 @@ def _distinct_keys(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return df.select(*key).dropna().distinct()
 
 
+def dependants(table: str) -> set[str]:
+    """Tables whose rows can be deleted by a cascade starting at ``table``."""
+    found, todo = {table}, [table]
+    while todo:
+        parent = todo.pop()
+        for ref in REFERENCES:
+            if ref.parent == parent and ref.child not in found:
+                found.add(ref.child)
+                todo.append(ref.child)
+    return found
+
+
+def _depth(table: str) -> int:
+    parents = [r.parent for r in references_of(table)]
+    return 0 if not parents else 1 + max(_depth(p) for p in parents)
+
+
 def cascade_delete(spark: SparkSession, db: RailDB, table: str, keys: DataFrame | list,
                    out_dir: str) -> tuple[RailDB, DataFrame]:
     """Delete rows of a parent table and, transitively, every dependent row.
 
     ``keys`` holds key values of ``table`` (a DataFrame with its key columns,
-    or a list of values / tuples). Every row holding one is deleted; then, in
-    parent-before-child order, a child row is deleted when one of its
-    references matched a deleted parent row and matches no remaining one.
-    That set is the parent's *lost keys*: keys present before and absent
-    after. Null references never cascade and earlier orphans are not
-    deleted for being orphans.
-
-    Each new table is written to ``out_dir/<table>`` and read back, so the
-    next level starts from a short lineage. Returns the new snapshot and a
-    report of (table_name, n_deleted) for tables that lost rows.
+    or a list of values / tuples). Every row holding one is deleted; then a
+    child row is deleted when one of its references matched a deleted parent
+    row and matches no remaining one. That set is the parent's *lost keys*:
+    keys present before and absent after. Null references never cascade and
+    earlier orphans are not deleted for being orphans.
+
+    Tables the cascade cannot reach are copied unchanged; the others are
+    written level by level (parents before children, tables of one level
+    together), each read back so the next level plans against files. The
+    new snapshot is ``out_dir/<table>``; the report of (table_name,
+    n_deleted) for tables that lost rows is one aggregation over old and new
+    files.
     """
+    out = out_dir.rstrip("/")
     key = TABLES[table][2]
     if not isinstance(keys, DataFrame):
         rows = [k if isinstance(k, (tuple, list)) else (k,) for k in keys]
         keys = spark.createDataFrame(rows, T.StructType(
             [T.StructField(c, T.LongType(), True) for c in key]))
-    new_tables: dict[str, DataFrame] = {}
-    lost: dict[str, DataFrame] = {}
-    deleted_counts = []
-    for name in TABLE_ORDER:
-        attr, schema, tkey = TABLES[name]
+    reach = dependants(table)
+
+    def path(name: str) -> str:
+        return f"{out}/{name}"
+
+    run_all([lambda n=n: db.table(n).write.mode("overwrite").parquet(path(n))
+             for n in TABLE_ORDER if n not in reach])
+    new_tables = {n: read_table(spark, path(n), TABLES[n][1], n)
+                  for n in TABLE_ORDER if n not in reach}
+
+    def lost(parent: str) -> DataFrame:
+        tkey = TABLES[parent][2]
+        return _distinct_keys(db.table(parent), tkey).join(
+            _distinct_keys(new_tables[parent], tkey), list(tkey), "left_anti")
+
+    def remaining(name: str) -> DataFrame:
         old = db.table(name)
         if name == table:
-            new = old.join(keys.select(*key).dropna().distinct(), list(key), "left_anti")
-        else:
-            flags = []
-            out = old
-            for i, ref in enumerate(references_of(name)):
-                if ref.parent not in lost:
-                    continue
-                mark = f"_gone{i}"
-                gone = lost[ref.parent].select(
-                    *[F.col(p).alias(c) for p, c in zip(ref.parent_key, ref.columns)],
-                    F.lit(True).alias(mark))
-                out = out.join(gone, list(ref.columns), "left")
-                flags.append(F.coalesce(F.col(mark), F.lit(False)))
-            if not flags:
-                new_tables[name] = old
+            return old.join(keys.select(*key).dropna().distinct(), list(key), "left_anti")
+        out_df, flags = old, []
+        for i, ref in enumerate(references_of(name)):
+            if ref.parent not in reach:
                 continue
-            doomed = reduce(lambda a, b: a | b, flags)
-            new = out.filter(~doomed).select(*old.columns)
-        path = f"{out_dir.rstrip('/')}/{name}"
-        new.write.mode("overwrite").parquet(path)
-        new = read_table(spark, path, schema, name)
-        new_tables[name] = new
-        n_deleted = old.count() - new.count()
-        if n_deleted:
-            deleted_counts.append((name, n_deleted))
-            lost_keys = _distinct_keys(old, tkey).join(_distinct_keys(new, tkey), list(tkey),
-                                                       "left_anti")
-            lost_path = f"{out_dir.rstrip('/')}/_lost/{name}"
-            lost_keys.write.mode("overwrite").parquet(lost_path)
-            lost_read = spark.read.parquet(lost_path)
-            if lost_read.limit(1).count():
-                lost[name] = lost_read
-    unchanged = [n for n in TABLE_ORDER if new_tables[n] is db.table(n)]
-    run_all([lambda n=n: db.table(n).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{n}")
-             for n in unchanged])
-    for name in unchanged:
-        new_tables[name] = read_table(spark, f"{out_dir.rstrip('/')}/{name}", TABLES[name][1], name)
+            mark = f"_gone{i}"
+            gone = lost(ref.parent).select(
+                *[F.col(p).alias(c) for p, c in zip(ref.parent_key, ref.columns)],
+                F.lit(True).alias(mark))
+            out_df = out_df.join(gone, list(ref.columns), "left")
+            flags.append(F.coalesce(F.col(mark), F.lit(False)))
+        doomed = reduce(lambda a, b: a | b, flags)
+        return out_df.filter(~doomed).select(*old.columns)
+
+    for depth in sorted({_depth(n) for n in reach}):
+        level = [n for n in TABLE_ORDER if n in reach and _depth(n) == depth]
+        run_all([lambda n=n: remaining(n).write.mode("overwrite").parquet(path(n))
+                 for n in level])
+        for n in level:
+            new_tables[n] = read_table(spark, path(n), TABLES[n][1], n)
     new_db = RailDB(**{TABLES[n][0]: df for n, df in new_tables.items()})
-    report = spark.createDataFrame(deleted_counts, "table_name string, n_deleted bigint")
+    sizes = reduce(DataFrame.unionByName, [
+        db.table(n).select(F.lit(n).alias("table_name"), F.lit(1).alias("_d"))
+        .unionByName(new_tables[n].select(F.lit(n).alias("table_name"), F.lit(-1).alias("_d")))
+        for n in TABLE_ORDER if n in reach])
+    report = (sizes.groupBy("table_name").agg(F.sum("_d").cast("bigint").alias("n_deleted"))
+              .filter(F.col("n_deleted") > 0))
     return new_db, report
