@@ -17,6 +17,7 @@ merged exactly as if it had come on time.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,15 +85,23 @@ def arrival_watermark(requests: DataFrame, delay: str) -> DataFrame:
 # ------------------------------------------------------------------ expiry
 
 def expiry_candidates(db: RailDB) -> DataFrame:
-    """Unticketed reservations with each timed weekly departure of their pair.
+    """Unticketed reservations with each timed weekly departure of their pair,
+    and ``deps``, the list of all those departures.
 
     Computed once per run: tickets and schedule are fixed while the clock
-    moves, so each tick only has to look at the departures of its weekday.
+    moves. A pair has a handful of departures, so ``deps`` is small.
     """
     departures = (db.schedule.filter(F.col("day").isNotNull() & F.col("time_s").isNotNull())
                   .select("route_id", "train_id", "day", "time_s").distinct())
-    return unticketed(db).join(departures, ["route_id", "train_id"]).select(
-        *RESERVATION.fieldNames(), "day", "time_s")
+    per_pair = departures.groupBy("route_id", "train_id").agg(
+        F.collect_list(F.struct("day", "time_s")).alias("deps"))
+    return (unticketed(db).join(departures, ["route_id", "train_id"])
+            .join(per_pair, ["route_id", "train_id"])
+            .select(*RESERVATION.fieldNames(), "day", "time_s", "deps"))
+
+
+LIMITS = T.StructType([T.StructField("day", T.IntegerType()),
+                       T.StructField("limit", T.DecimalType(20, 6))])
 
 
 def expire_reservations_stream(spark: SparkSession, db: RailDB, requests: DataFrame,
@@ -100,36 +109,49 @@ def expire_reservations_stream(spark: SparkSession, db: RailDB, requests: DataFr
     """Cancel unticketed reservations each time the clock moves.
 
     ``requests`` is the request log as a stream; its ``update_clock`` rows
-    are the ticks. Per batch the ticks reduce to at most seven
-    (weekday, latest expiring time) rows, which are broadcast against the
-    candidates stored partitioned by weekday. Cancellations go to
-    ``out_dir/cancelled``, minus those of earlier batches; the live table is
+    are the ticks. Everything the ticks so far have cancelled is exactly
+    what the *latest expiring departure time per weekday* over all of them
+    cancels, so the stream keeps those (at most seven) maxima as state. A
+    batch that raises the maximum of a weekday from ``p`` to ``n`` cancels
+    the candidates of that weekday departing in ``[p, n)`` (a partition and
+    range scan of the candidates stored by weekday), minus those that an
+    earlier maximum already covered through another of their departures.
+    Cancellations go to ``out_dir/cancelled``; the live table is
     :func:`live_reservations`.
     """
     out = out_dir.rstrip("/")
     candidates_path = f"{out}/_candidates"
     try:
-        spark.read.schema(T.StructType(RESERVATION.fields + [
-            T.StructField("day", T.IntegerType()), T.StructField("time_s", T.IntegerType())
-        ])).parquet(candidates_path).limit(1).count()
+        spark.read.parquet(candidates_path).limit(1).count()
     except AnalysisException:
         expiry_candidates(db).write.mode("overwrite").partitionBy("day").parquet(candidates_path)
     candidates = spark.read.parquet(candidates_path)
-    cancelled_path = f"{out}/cancelled"
+    cancelled_path, limits_path = f"{out}/cancelled", f"{out}/limits"
+    ticks = requests.filter((F.col("kind") == "update_clock") & F.col("clock_time").isNotNull())
+    state = expiry_limits(ticks.select(F.col("clock_time").alias("as_of")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ticks = (batch.filter((F.col("kind") == "update_clock") & F.col("clock_time").isNotNull())
-                 .select(F.col("clock_time").alias("as_of")).distinct())
-        limits = expiry_limits(ticks)
-        earlier = read_batches(spark, cancelled_path, RESERVATION, before=batch_id)
-        hit = (candidates.join(F.broadcast(limits), "day")
-               .filter(F.col("time_s") < F.col("limit"))
-               .select(*RESERVATION.fieldNames()).distinct()
-               .join(earlier.select("reservation_id"), "reservation_id", "left_anti")
-               .select(*RESERVATION.fieldNames()))
-        write_batch(hit, cancelled_path, batch_id)
-
-    return run(requests.select("kind", "clock_time"), handle, checkpoint, once=once)
+        # Both sides hold at most one row per weekday.
+        raised = {r["day"]: r["limit"] for r in batch.collect()}
+        before = {r["day"]: r["limit"] for r in
+                  read_batches(spark, limits_path, LIMITS, before=batch_id)
+                  .groupBy("day").agg(F.max("limit").alias("limit")).collect()}
+        write_batch(spark.createDataFrame(list(raised.items()), LIMITS), limits_path, batch_id)
+        windows = [(F.col("day") == d) & (F.col("time_s") < n)
+                   & (F.col("time_s") >= before[d] if d in before else F.lit(True))
+                   for d, n in raised.items() if d not in before or n > before[d]]
+        if not windows:
+            write_batch(spark.createDataFrame([], RESERVATION), cancelled_path, batch_id)
+            return
+        earlier = F.create_map(*[x for d, v in before.items() for x in (F.lit(d), F.lit(v))]) \
+            if before else None
+        hit = candidates.filter(reduce(lambda a, b: a | b, windows))
+        if earlier is not None:
+            hit = hit.filter(~F.exists("deps", lambda x: F.coalesce(
+                x["time_s"] < earlier[x["day"]], F.lit(False))))
+        write_batch(hit.select(*RESERVATION.fieldNames()).distinct(), cancelled_path, batch_id)
+
+    return run(state, handle, checkpoint, output_mode="update", once=once)
 
 
 def live_reservations(spark: SparkSession, db: RailDB, out_dir: str) -> DataFrame:
