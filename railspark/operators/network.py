@@ -3,6 +3,8 @@ and fewest-transfer reachability."""
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +67,21 @@ def train_double_bookings(db: RailDB) -> DataFrame:
             .filter(F.col("n_routes") > 1))
 
 
+def _rounds(limit: int | None, start: int = 0):
+    """Round numbers from ``start``; unbounded unless ``limit`` is given.
+
+    Both iterations below stop on their own (no label changes, no new
+    stations), after at most one round per station.
+    """
+    return itertools.count(start) if limit is None else range(start, start + limit)
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration with a reliable checkpoint."""
     return df.checkpoint(eager=True)
 
 
-def network_components(db: RailDB, max_rounds: int = 1000) -> DataFrame:
+def network_components(db: RailDB, max_rounds: int | None = None) -> DataFrame:
     """Connected parts of the network: stations linked through shared lines.
 
     Minimum-label propagation over the bipartite station-line graph. Each
@@ -82,7 +93,7 @@ def network_components(db: RailDB, max_rounds: int = 1000) -> DataFrame:
     edges = _checkpoint(db.line_station.select("line_id", "station_id").distinct())
     labels = _checkpoint(edges.select("station_id").distinct()
                          .withColumn("component_id", F.col("station_id")))
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         line_min = (edges.join(labels, "station_id")
                     .groupBy("line_id").agg(F.min("component_id").alias("component_id")))
         proposed = (edges.join(line_min, "line_id")
@@ -99,7 +110,7 @@ def network_components(db: RailDB, max_rounds: int = 1000) -> DataFrame:
     return labels
 
 
-def min_transfer_counts(db: RailDB, origin, day, max_rounds: int = 1000) -> DataFrame:
+def min_transfer_counts(db: RailDB, origin, day, max_rounds: int | None = None) -> DataFrame:
     """Fewest rides from ``origin`` to every reachable station on weekday ``day``.
 
     Breadth-first search over the station-route graph: each round rides
@@ -117,7 +128,7 @@ def min_transfer_counts(db: RailDB, origin, day, max_rounds: int = 1000) -> Data
     frontier = spark.createDataFrame([(int(origin),)], "station_id bigint")
     reached = frontier.withColumn("n_routes", F.lit(0))
     used = spark.createDataFrame([], "route_id bigint")
-    for k in range(1, max_rounds + 1):
+    for k in _rounds(max_rounds, start=1):
         new_routes = _checkpoint(usable.join(frontier, "station_id", "left_semi")
                                  .select("route_id").distinct()
                                  .join(used, "route_id", "left_anti"))
