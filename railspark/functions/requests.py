@@ -28,19 +28,21 @@ ARGUMENTS = {
 IDENTITY = ("request_seq", "issued_at", "received_at", "kind")
 
 
-def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
+def of_kind(requests: DataFrame, *kinds: str, deduplicated: bool = False) -> DataFrame:
     """Requests of the given kinds, one row per ``request_seq``.
 
     Only the columns those kinds use are kept. Rows sharing a
     ``request_seq`` are exact copies (deliveries of the same call), so a
     ``distinct`` over the kept columns leaves one row per call; it is a hash
-    aggregation that combines map-side before it shuffles.
+    aggregation that combines map-side before it shuffles. Pass
+    ``deduplicated=True`` for input that already holds one row per call.
     """
     used = list(IDENTITY)
     for kind in kinds:
         used += [c for c in ARGUMENTS.get(kind, ()) if c not in used]
     used = [c for c in used if c in requests.columns]
-    return requests.filter(F.col("kind").isin(*kinds)).select(*used).distinct()
+    picked = requests.filter(F.col("kind").isin(*kinds)).select(*used)
+    return picked if deduplicated else picked.distinct()
 
 
 def issue_order() -> Column:
