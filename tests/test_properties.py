@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -65,3 +67,23 @@ def test_not_stopping_only_grows_when_stops_turn_false(spark):
     before = {r[0] for r in rows(S.trains_not_stopping(db, 1), "id")}
     after = {r[0] for r in rows(S.trains_not_stopping(fewer_stops, 1), "id")}
     assert before <= after
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.datetimes(min_value=dt.datetime(2026, 3, 2),
+                    max_value=dt.datetime(2026, 3, 9)))
+def test_expiry_matches_the_rule_at_any_time(spark, handmade, as_of):
+    from railspark.operators.expiry import expire_reservations
+    ticketed = {r["reservation_id"] for r in handmade.ticket.collect()}
+    departures = {}
+    for r in handmade.schedule.collect():
+        departures.setdefault((r["route_id"], r["train_id"]), []).append((r["day"], r["time_s"]))
+    dow = as_of.isoweekday()
+    secs = as_of.hour * 3600 + as_of.minute * 60 + as_of.second + as_of.microsecond / 1e6
+    want = sorted(
+        r["reservation_id"] for r in handmade.reservation.collect()
+        if r["reservation_id"] not in ticketed and any(
+            (d - dow) % 7 * 86400 + t < secs + 7200
+            for d, t in departures.get((r["route_id"], r["train_id"]), [])))
+    got = sorted(r["reservation_id"] for r in expire_reservations(handmade, as_of).collect())
+    assert got == want
