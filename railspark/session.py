@@ -52,8 +52,8 @@ def build_session(master: str = "local[*]", app_name: str = "railspark",
 
 def _master_configured() -> bool:
     """True when ``spark-submit`` (or the environment) already names a master."""
-    return bool(os.environ.get("MASTER") or os.environ.get("PYSPARK_SUBMIT_ARGS")
-                or os.environ.get("SPARK_MASTER"))
+    return bool(os.environ.get("PYSPARK_GATEWAY_PORT") or os.environ.get("MASTER")
+                or os.environ.get("PYSPARK_SUBMIT_ARGS") or os.environ.get("SPARK_MASTER"))
 
 
 def shared_dir(spark: SparkSession) -> str:
