@@ -116,10 +116,11 @@ def min_transfer_counts(db: RailDB, origin, day, max_rounds: int | None = None)
     Breadth-first search over the station-route graph: each round rides
     every usable route through the last round's new stations, so round ``k``
     finds the stations ``k`` rides away. A ride goes between any two
-    stations of a route running that day, as the direct search does. The
-    number of rounds is the largest fewest-ride count. Each round's new
-    routes and new stations are checkpointed; the reached set is the union
-    of those small checkpointed levels, so no round recomputes another.
+    stations of a route running that day, as the direct search does. A route
+    ridden in an earlier round only leads back to stations already reached,
+    which the anti-join drops, so no set of used routes is kept. Each round's
+    new stations are checkpointed; the reached set is the union of those
+    small checkpointed levels, so no round recomputes another.
     """
     usable = _checkpoint(db.route_station.select("route_id", "station_id").distinct()
                          .join(db.schedule.filter(F.col("day") == F.lit(day)).select("route_id"),
@@ -127,13 +128,9 @@ def min_transfer_counts(db: RailDB, origin, day, max_rounds: int | None = None)
     spark = usable.sparkSession
     frontier = spark.createDataFrame([(int(origin),)], "station_id bigint")
     reached = frontier.withColumn("n_routes", F.lit(0))
-    used = spark.createDataFrame([], "route_id bigint")
     for k in _rounds(max_rounds, start=1):
-        new_routes = _checkpoint(usable.join(frontier, "station_id", "left_semi")
-                                 .select("route_id").distinct()
-                                 .join(used, "route_id", "left_anti"))
-        used = used.unionByName(new_routes)
-        frontier = _checkpoint(usable.join(new_routes, "route_id", "left_semi")
+        rides = usable.join(frontier, "station_id", "left_semi").select("route_id")
+        frontier = _checkpoint(usable.join(rides, "route_id", "left_semi")
                                .select("station_id").distinct()
                                .join(reached.select("station_id"), "station_id", "left_anti"))
         if frontier.isEmpty():
