@@ -98,14 +98,12 @@ def network_components(db: RailDB, max_rounds: int | None = None) -> DataFrame:
                     .groupBy("line_id").agg(F.min("component_id").alias("component_id")))
         proposed = (edges.join(line_min, "line_id")
                     .groupBy("station_id").agg(F.min("component_id").alias("proposed")))
-        joined = labels.join(proposed, "station_id", "left")
-        new_labels = _checkpoint(joined.select(
-            "station_id", F.least("component_id", F.coalesce("proposed", "component_id"))
-            .alias("component_id")))
-        changed = (new_labels.join(labels.withColumnRenamed("component_id", "old"), "station_id")
-                   .filter(F.col("component_id") < F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+        step = _checkpoint(labels.join(proposed, "station_id", "left").select(
+            "station_id",
+            F.least("component_id", F.coalesce("proposed", "component_id")).alias("component_id"),
+            F.coalesce(F.col("proposed") < F.col("component_id"), F.lit(False)).alias("changed")))
+        labels = step.select("station_id", "component_id")
+        if step.filter("changed").isEmpty():
             break
     return labels
 
