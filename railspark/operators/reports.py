@@ -91,7 +91,10 @@ def departure_load(db: RailDB) -> DataFrame:
 
 def request_volume_by_hour(requests: DataFrame) -> DataFrame:
     """Requests per kind and hour of issue: distinct calls and delivered rows."""
-    hour = F.date_trunc("hour", F.col("issued_at")).cast("timestamp_ntz")
+    at = F.col("issued_at")
+    # Built from the wall-clock fields, so no session time zone is involved.
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at),
+                                F.lit(0), F.lit(0))
     return (requests.groupBy("kind", hour.alias("hour"))
             .agg(F.count_distinct("request_seq").alias("n_requests"),
                  F.count("*").alias("n_rows")))
