@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railspark.plans import answers, booking, expiry, ingest
 from railspark.plans.common import db_of, run_dir
-from railspark.schema import FEED_LINE, REQUEST
+from railspark.schema import CUSTOMER, FEED_LINE, REQUEST
 from railspark.streaming import jobs as J
 
 
@@ -30,10 +30,16 @@ def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_reservations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cancellations made by every logged clock tick, each reservation once."""
+    """Cancellations made by every logged clock tick, each reservation once.
+
+    Once the stream has caught up, the live reservation table (snapshot
+    without the cancellations) is written beside them.
+    """
     out = run_dir(spark, "expire_reservations_stream")
-    J.expire_reservations_stream(spark, db_of(spark, data_dir), request_stream(spark, data_dir),
+    db = db_of(spark, data_dir)
+    J.expire_reservations_stream(spark, db, request_stream(spark, data_dir),
                                  out, f"{out}/_checkpoint").awaitTermination()
+    J.live_reservations(spark, db, out).write.mode("overwrite").parquet(f"{out}/rail_reservation")
     return J.cancelled_reservations(spark, out)
 
 
@@ -62,12 +68,14 @@ TRIP_SEARCH_STREAM_SQL = answers.ANSWER_DIRECT_TRIP_REQUESTS_SQL
 
 
 def customer_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table after streaming every logged customer request."""
+    """The customer table after streaming every logged customer request,
+    written as a table once the stream has caught up."""
     db = db_of(spark, data_dir)
     out = run_dir(spark, "customer_change_stream")
     J.customer_change_stream(spark, db, request_stream(spark, data_dir), out,
                              f"{out}/_checkpoint").awaitTermination()
-    return J.current_customers(spark, db, out)
+    J.current_customers(spark, db, out).write.mode("overwrite").parquet(f"{out}/rail_customer")
+    return spark.read.schema(CUSTOMER).parquet(f"{out}/rail_customer")
 
 
 CUSTOMER_CHANGE_STREAM_SQL = booking.UPSERT_CUSTOMERS_SQL
