@@ -28,7 +28,8 @@ def jobs() -> dict:
         module = importlib.import_module(f"{plans_pkg.__name__}.{info.name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params == ["spark", "data_dir"]:
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and params == ["spark", "data_dir"]):
                 found[name] = fn
     return found
 

@@ -25,7 +25,7 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, schema,
     return reader.parquet(data_dir)
 
 
-def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_stream(spark, data_dir, "booking_requests", REQUEST)
 
 
@@ -37,7 +37,7 @@ def expire_reservations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "expire_reservations_stream")
     db = db_of(spark, data_dir)
-    J.expire_reservations_stream(spark, db, request_stream(spark, data_dir),
+    J.expire_reservations_stream(spark, db, _request_stream(spark, data_dir),
                                  out, f"{out}/_checkpoint").awaitTermination()
     J.live_reservations(spark, db, out).write.mode("overwrite").parquet(f"{out}/rail_reservation")
     return J.cancelled_reservations(spark, out)
@@ -59,7 +59,7 @@ WHERE NOT EXISTS (SELECT 1 FROM rail_ticket t WHERE t.reservation_id = r.reserva
 def trip_search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to every logged single-route trip search, each exactly once."""
     out = run_dir(spark, "trip_search_stream")
-    J.trip_search_stream(spark, db_of(spark, data_dir), request_stream(spark, data_dir),
+    J.trip_search_stream(spark, db_of(spark, data_dir), _request_stream(spark, data_dir),
                          out, f"{out}/_checkpoint").awaitTermination()
     return J.trip_answers(spark, out)
 
@@ -72,7 +72,7 @@ def customer_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     written as a table once the stream has caught up."""
     db = db_of(spark, data_dir)
     out = run_dir(spark, "customer_change_stream")
-    J.customer_change_stream(spark, db, request_stream(spark, data_dir), out,
+    J.customer_change_stream(spark, db, _request_stream(spark, data_dir), out,
                              f"{out}/_checkpoint").awaitTermination()
     J.current_customers(spark, db, out).write.mode("overwrite").parquet(f"{out}/rail_customer")
     return spark.read.schema(CUSTOMER).parquet(f"{out}/rail_customer")
@@ -84,7 +84,7 @@ CUSTOMER_CHANGE_STREAM_SQL = booking.UPSERT_CUSTOMERS_SQL
 def line_disruption_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations on routes touching every line a streamed update changes."""
     out = run_dir(spark, "line_disruption_stream")
-    J.line_disruption_stream(spark, db_of(spark, data_dir), request_stream(spark, data_dir),
+    J.line_disruption_stream(spark, db_of(spark, data_dir), _request_stream(spark, data_dir),
                              out, f"{out}/_checkpoint").awaitTermination()
     return J.disruption_impact(spark, out)
 
