@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.llm import language, lines, near_copies, packing, secrets, token_files, topk
+from railspark.llm import (
+    language, lines, near_copies, packing, passages, secrets, token_files, topk)
 from railspark.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from railspark.llm.common import staged, table
 from railspark.llm.tokens import TextTokenizer
@@ -126,3 +127,9 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     kept = lines.drop_shared_lines(docs, lines.shared_line_bitmaps(docs, SHARED_LINE_DOCS))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every byte of a 200-byte passage that stands anywhere else."""
+    return passages.remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -144,7 +144,7 @@ class LanguageChain:
 
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         """(language, share of the words' probability) of each text; lines are chains."""
-        for part in in_parts(texts, 1 << 21):
+        for part in in_parts(texts, 1 << 20):
             chains = [[ws for line in text.lower().split("\n") if (ws := WORD.findall(line))]
                       for text in part]
             words = [w for found in chains for ws in found for w in ws]

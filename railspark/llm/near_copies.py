@@ -66,7 +66,7 @@ def _sketches(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in in_parts(batch.column(1).to_pylist()):
+            for part in in_parts(text.as_py() for text in batch.column(1)):
                 runs = [word_runs(text, size) for text in part]
                 owners = np.repeat(np.arange(len(part)), [len(r) for r, _ in runs])
                 signs = signatures(np.concatenate([r for r, _ in runs]),

@@ -40,7 +40,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: TextTokenizer,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_no, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            packed = [ids + end for ids in shared.value.encode(batch.column(1).to_pylist())]
+            packed = [ids + end for ids in shared.value.encode(
+                text.as_py() for text in batch.column(1))]
             counts = np.array([len(ids) // 4 for ids in packed], np.int64)
             stops = np.cumsum(counts)
             ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from tokenizers import Tokenizer
 
@@ -59,7 +59,7 @@ class TextTokenizer:
         new = [word for word in words if word not in cache]
         cache.update(zip(new, self._encode([prefix + word for word in new])))
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Packed ids of each text; null counts as empty."""
         for part in in_parts(texts):
             if not self._by_word:
@@ -74,7 +74,7 @@ class TextTokenizer:
                 yield self._first[head] + b"".join(map(rest, words))
 
 
-def in_parts(texts: list[str | None], characters: int = 1 << 20) -> Iterator[list[str]]:
+def in_parts(texts: Iterable[str | None], characters: int = 1 << 19) -> Iterator[list[str]]:
     """Split ``texts`` into runs of about ``characters``, to bound a task's memory."""
     part, size = [], 0
     for text in texts:

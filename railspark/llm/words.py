@@ -8,8 +8,8 @@ import re
 _LOOSE_BLANK = re.compile(r" \s| $")
 _WORD_BLANK = re.compile(r" (?=\S)")
 
-# Distinct words a Python worker remembers before it starts afresh (about 100 MB).
-CACHE_WORDS = 400_000
+# Distinct words a Python worker remembers before it starts afresh (about 50 MB).
+CACHE_WORDS = 200_000
 
 
 def cut_words(text: str) -> list[str]:
