@@ -5,10 +5,10 @@ matter), each run weighted by how often it occurs. DartMinHash signatures are
 cut into bands; documents that agree in a band form a bucket.
 
 Exact copies are folded into one document first. In each bucket every document
-is compared with the smallest one, which needs one comparison per document
-however large the bucket is; documents linked so far form components. What is
-left are pairs within a bucket whose ends still lie in different components,
-and those are compared as well. Signatures settle clear cases; the others are
+is a candidate for the smallest one, which makes one pair per document however
+large the bucket is; documents linked so far form components. What is left are
+pairs within a bucket whose ends still lie in different components, and those
+are compared as well. Signatures settle clear cases; the others are
 decided by the runs themselves.
 """
 
@@ -118,7 +118,7 @@ def _linked(pairs: DataFrame, kept: DataFrame, docs: DataFrame, size: int,
         .filter(F.col("likely") > threshold - DOUBT_BELOW), "near-pairs")
     clear = F.col("likely") >= threshold + DOUBT_ABOVE
     doubtful = judged.filter(~clear).select("a", "b")
-    wanted = doubtful.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = doubtful.select(F.col("a").alias("id")).unionAll(doubtful.select("b")).distinct()
 
     @F.pandas_udf("binary")
     def runs(texts: pd.Series) -> pd.Series:
@@ -133,13 +133,12 @@ def _linked(pairs: DataFrame, kept: DataFrame, docs: DataFrame, size: int,
 
 def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return (``id_col``, group_id, n_links) for every document.
+    """Return (``id_col``, group_id) for every document.
 
     ``group_id`` is the smallest id among the documents reachable through
-    pairs at least ``threshold`` alike; ``n_links`` counts the found links of
-    the document's text to different texts. Null texts and texts without words
-    stay alone. Ids must be distinct; rows without one are left out. Other
-    columns are not read.
+    pairs at least ``threshold`` alike. Null texts and texts without words stay
+    alone. Ids must be distinct; rows without one are left out. Other columns
+    are not read.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"),
                         F.coalesce(text_col, F.lit("")).alias("text")).filter("id is not null")
@@ -154,10 +153,19 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
     heads = staged(in_bands.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n"))
                    .filter("n > 1"), "near-heads")
     buckets = staged(in_bands.join(heads, "band"), "near-buckets")
-    first = staged(_linked(buckets.filter("id <> head").select(
-        F.col("head").alias("a"), F.col("id").alias("b")).distinct(),
-        kept, texts, words, threshold), "near-links")
-    components = staged(connected_components(first), "near-components")
+    pairs = staged(buckets.filter("id <> head").select(
+        F.col("head").alias("a"), F.col("id").alias("b")).distinct(), "near-candidates")
+
+    # One comparison per document joins most groups; pairs joined by then need no other.
+    links = staged(_linked(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"),
+                           kept, texts, words, threshold), "near-links")
+    components = staged(connected_components(links), "near-components")
+    apart = (pairs.join(components.toDF("a", "component_a"), "a", "left")
+             .join(components.toDF("b", "component_b"), "b", "left")
+             .filter(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+             .select("a", "b"))
+    links = staged(links.unionAll(_linked(apart, kept, texts, words, threshold)), "near-links")
+    components = staged(connected_components(links), "near-components")
 
     # Pairs in one bucket, neither end its head, that no link has joined so far.
     placed = staged(
@@ -172,16 +180,11 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
     missing = (apart.select("band", F.col("id").alias("a"), "component").join(others, "band")
                .filter("component <> component_b and (with_head or a < b)")
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    second = staged(_linked(missing, kept, texts, words, threshold), "near-links")
-    links = first.unionAll(second)
-    if not second.isEmpty():
-        components = staged(connected_components(links), "near-components")
-
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
-        F.count("*").alias("n_links"))
-    classes = (kept.select("content", "id")
-               .join(components.toDF("id", "component"), "id", "left").join(counts, "id", "left")
-               .select("content", F.coalesce("component", "id").alias("group_id"), "n_links"))
+    more = staged(_linked(missing, kept, texts, words, threshold), "near-links")
+    if not more.isEmpty():
+        components = staged(connected_components(links.unionAll(more)), "near-components")
+
+    classes = (kept.select("content", "id").join(components.toDF("id", "component"), "id", "left")
+               .select("content", F.coalesce("component", "id").alias("group_id")))
     return (sketched.select("id", "content").join(staged(classes, "near-classes"), "content", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("group_id", "id").alias("group_id"),
-                    F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links")))
+            .select(F.col("id").alias(id_col), F.coalesce("group_id", "id").alias("group_id")))
