@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from railspark.parallel import run_all
 from railspark.schema import FEED_LINE, REQUEST, TABLES
 
 
@@ -55,14 +56,14 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str
                strict: bool = False) -> DataFrame:
     """Read one Parquet table with its declared schema.
 
-    With ``strict`` the stored footer schema is compared first and a mismatch
-    fails; otherwise the declared schema is handed to the reader, which skips
+    With ``strict`` the stored schema of every file is compared first and a
+    mismatch fails; otherwise the declared schema is handed to the reader, which skips
     schema inference (cheap on tables of many files).
     """
     if strict:
-        df = spark.read.parquet(path)
-        check_schema(df, declared, name or path)
-        return df
+        # Only footers are read here, several files at a time.
+        run_all([lambda file=file: check_schema(spark.read.parquet(file), declared, name or path)
+                 for file in spark.read.parquet(path).inputFiles()], max_workers=16)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -39,10 +39,23 @@ def _running(db: RailDB) -> DataFrame:
 
 
 def direct_route_answers(db: RailDB, args: DataFrame) -> DataFrame:
-    """(origin, dest, day, route_id) for distinct argument rows ``args``."""
+    """(origin, dest, day, route_id) for distinct argument rows ``args``.
+
+    Each station pair is expanded once, from the end that fewer routes pass,
+    so a search from a hub does not list all of the hub's routes.
+    """
     rs = _route_stations(db)
-    return (args.join(rs.withColumnRenamed("station_id", "origin"), "origin")
-            .join(rs.withColumnRenamed("station_id", "dest"), ["route_id", "dest"], "left_semi")
+    use = rs.groupBy("station_id").agg(F.count("*").alias("n"))
+    from_origin = F.col("n_origin") <= F.col("n_dest")
+    pairs = (args.select("origin", "dest").distinct()
+             .join(use.toDF("origin", "n_origin"), "origin").join(use.toDF("dest", "n_dest"), "dest")
+             .select("origin", "dest", F.when(from_origin, F.col("origin"))
+                     .otherwise(F.col("dest")).alias("quiet"),
+                     F.when(from_origin, F.col("dest")).otherwise(F.col("origin")).alias("busy")))
+    routes = (pairs.join(rs.withColumnRenamed("station_id", "quiet"), "quiet")
+              .join(rs.withColumnRenamed("station_id", "busy"), ["route_id", "busy"], "left_semi")
+              .select("origin", "dest", "route_id"))
+    return (args.join(routes, ["origin", "dest"])
             .join(_running(db), ["route_id", "day"], "left_semi")
             .select(*TRIP_ARGS, "route_id"))
 

@@ -93,9 +93,9 @@ def routes_touching(db: RailDB, lines: DataFrame) -> DataFrame:
 
 
 def reservations_on(db: RailDB, line_routes: DataFrame) -> DataFrame:
-    """(line_id, route_id, reservation_id) for reservations on the given routes."""
+    """(line_id, route_id, reservation_id) for reservations on the given, distinct, routes."""
     return (line_routes.join(db.reservation.select("route_id", "reservation_id"), "route_id")
-            .select("line_id", "route_id", "reservation_id").distinct())
+            .select("line_id", "route_id", "reservation_id"))
 
 
 def line_change_impact(db: RailDB, requests: DataFrame) -> DataFrame:

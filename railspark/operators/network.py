@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.db import RailDB
+from railspark.operators.components import connected_components
 from railspark.operators.search import station_trains
 
 
@@ -67,48 +68,27 @@ def train_double_bookings(db: RailDB) -> DataFrame:
             .filter(F.col("n_routes") > 1))
 
 
-def _rounds(limit: int | None, start: int = 0):
-    """Round numbers from ``start``; unbounded unless ``limit`` is given.
-
-    Both iterations below stop on their own (no label changes, no new
-    stations), after at most one round per station.
-    """
-    return itertools.count(start) if limit is None else range(start, start + limit)
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration with a reliable checkpoint."""
     return df.checkpoint(eager=True)
 
 
-def network_components(db: RailDB, max_rounds: int | None = None) -> DataFrame:
+def network_components(db: RailDB) -> DataFrame:
     """Connected parts of the network: stations linked through shared lines.
 
-    Minimum-label propagation over the bipartite station-line graph. Each
-    round sends the smallest station label to every line and back, so it
-    takes as many rounds as the longest chain of lines; each round's labels
-    are checkpointed to the shared checkpoint folder. Every station ends
-    labelled with the smallest station id of its part.
+    Every station of a line is linked to the line's smallest station, and the
+    links are joined into components. Every station ends labelled with the
+    smallest station id of its part.
     """
-    edges = _checkpoint(db.line_station.select("line_id", "station_id").distinct())
-    labels = _checkpoint(edges.select("station_id").distinct()
-                         .withColumn("component_id", F.col("station_id")))
-    for _ in _rounds(max_rounds):
-        line_min = (edges.join(labels, "station_id")
-                    .groupBy("line_id").agg(F.min("component_id").alias("component_id")))
-        proposed = (edges.join(line_min, "line_id")
-                    .groupBy("station_id").agg(F.min("component_id").alias("proposed")))
-        step = _checkpoint(labels.join(proposed, "station_id", "left").select(
-            "station_id",
-            F.least("component_id", F.coalesce("proposed", "component_id")).alias("component_id"),
-            F.coalesce(F.col("proposed") < F.col("component_id"), F.lit(False)).alias("changed")))
-        labels = step.select("station_id", "component_id")
-        if step.filter("changed").isEmpty():
-            break
-    return labels
+    edges = db.line_station.select("line_id", "station_id").distinct()
+    first = edges.groupBy("line_id").agg(F.min("station_id").alias("first"))
+    parts = connected_components(edges.join(first, "line_id"), "station_id", "first")
+    return (edges.select("station_id").distinct()
+            .join(parts.withColumnRenamed("node", "station_id"), "station_id", "left")
+            .select("station_id", F.coalesce("component", "station_id").alias("component_id")))
 
 
-def min_transfer_counts(db: RailDB, origin, day, max_rounds: int | None = None) -> DataFrame:
+def min_transfer_counts(db: RailDB, origin, day) -> DataFrame:
     """Fewest rides from ``origin`` to every reachable station on weekday ``day``.
 
     Breadth-first search over the station-route graph: each round rides
@@ -126,7 +106,7 @@ def min_transfer_counts(db: RailDB, origin, day, max_rounds: int | None = None)
     spark = usable.sparkSession
     frontier = spark.createDataFrame([(int(origin),)], "station_id bigint")
     reached = frontier.withColumn("n_routes", F.lit(0))
-    for k in _rounds(max_rounds, start=1):
+    for k in itertools.count(1):
         rides = usable.join(frontier, "station_id", "left_semi").select("route_id")
         frontier = _checkpoint(usable.join(rides, "route_id", "left_semi")
                                .select("station_id").distinct()

@@ -18,11 +18,14 @@ from railspark.streaming import jobs as J
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Stream ``<data_dir>/<table>.parquet`` (and files like it landing later)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream ``<data_dir>/<table>.parquet``, a file or a folder of part files.
+
+    Part files and files like ``<table>-2.parquet`` that land later are read too.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

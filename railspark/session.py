@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,11 +28,12 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "railspark",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a session with :data:`DEFAULT_CONF` applied.
 
-    On a cluster, leave ``master`` to ``spark-submit`` and size
-    ``shuffle_partitions`` to the data (roughly input bytes / 128 MB).
+    On a cluster, leave ``master`` to ``spark-submit`` and set
+    ``spark.sql.shuffle.partitions`` there to suit the data (roughly input
+    bytes / 128 MB); it is only overridden when ``shuffle_partitions`` is given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master is None and not _master_configured():
@@ -41,7 +41,8 @@ def build_session(master: str = "local[*]", app_name: str = "railspark",
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -65,20 +66,15 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder that all executors "
+                           "share (any local folder for a single machine), for example with "
+                           "--conf spark.checkpoint.dir=/shared/railspark")
     return path
 
 
 def ensure_shared_dir(spark: SparkSession) -> str:
-    """Return :func:`shared_dir`, creating a private folder when none is set.
-
-    Only for single-machine runs (tests, local trials): a cluster must name
-    its shared folder in ``spark.checkpoint.dir``.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="railspark-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    """Return :func:`shared_dir` and make it the session's checkpoint folder."""
+    path = shared_dir(spark)
     spark.sparkContext.setCheckpointDir(path)
     return path
 

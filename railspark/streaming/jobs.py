@@ -95,9 +95,16 @@ def expiry_candidates(db: RailDB) -> DataFrame:
                   .select("route_id", "train_id", "day", "time_s").distinct())
     per_pair = departures.groupBy("route_id", "train_id").agg(
         F.collect_list(F.struct("day", "time_s")).alias("deps"))
-    return (unticketed(db).join(departures, ["route_id", "train_id"])
-            .join(per_pair, ["route_id", "train_id"])
-            .select(*RESERVATION.fieldNames(), "day", "time_s", "deps"))
+    # One join only: adaptive execution can then split a pair with very many reservations.
+    return (unticketed(db).join(per_pair, ["route_id", "train_id"])
+            .select(*RESERVATION.fieldNames(), "deps", F.explode("deps").alias("_dep"))
+            .select(*RESERVATION.fieldNames(), "_dep.day", "_dep.time_s", "deps"))
+
+
+_DEPARTURE = [T.StructField("day", T.IntegerType()), T.StructField("time_s", T.IntegerType())]
+CANDIDATE = T.StructType([*RESERVATION.fields, T.StructField("time_s", T.IntegerType()),
+                          T.StructField("deps", T.ArrayType(T.StructType(_DEPARTURE))),
+                          T.StructField("day", T.IntegerType())])
 
 
 LIMITS = T.StructType([T.StructField("day", T.IntegerType()),
@@ -122,10 +129,10 @@ def expire_reservations_stream(spark: SparkSession, db: RailDB, requests: DataFr
     out = out_dir.rstrip("/")
     candidates_path = f"{out}/_candidates"
     try:
-        spark.read.parquet(candidates_path).limit(1).count()
+        spark.read.schema(CANDIDATE).parquet(candidates_path).limit(1).count()
     except AnalysisException:
         expiry_candidates(db).write.mode("overwrite").partitionBy("day").parquet(candidates_path)
-    candidates = spark.read.parquet(candidates_path)
+    candidates = spark.read.schema(CANDIDATE).parquet(candidates_path)
     cancelled_path, limits_path = f"{out}/cancelled", f"{out}/limits"
     ticks = requests.filter((F.col("kind") == "update_clock") & F.col("clock_time").isNotNull())
     state = expiry_limits(ticks.select(F.col("clock_time").alias("as_of")))
@@ -171,17 +178,15 @@ TRIP_ANSWER = T.StructType([T.StructField("request_seq", T.LongType()),
 
 
 def trip_search_stream(spark: SparkSession, db: RailDB, requests: DataFrame, out_dir: str,
-                       checkpoint: str, once: bool = True,
-                       dedup_delay: str = "24 hours") -> StreamingQuery:
+                       checkpoint: str, once: bool = True) -> StreamingQuery:
     """Answer single-route trip searches as they arrive.
 
-    Copies of a request share its arrival time, so de-duplication on
-    ``request_seq`` within an arrival-time watermark keeps bounded state.
-    Each batch's answers go to ``out_dir/answers``.
+    Every request is answered once, however late or often it is delivered:
+    the stream remembers the ``request_seq`` of all requests so far, one key
+    each. Each batch's answers go to ``out_dir/answers``.
     """
     answers_path = f"{out_dir.rstrip('/')}/answers"
-    trips = arrival_watermark(requests.filter(F.col("kind") == "single_route_trip"), dedup_delay)
-    trips = trips.dropDuplicatesWithinWatermark(["request_seq"])
+    trips = requests.filter(F.col("kind") == "single_route_trip").dropDuplicates(["request_seq"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(answer_direct_trip_requests(db, batch), answers_path, batch_id)

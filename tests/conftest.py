@@ -20,11 +20,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "railspark-tests", shuffle_partitions=4)
-    if not session.sparkContext.getCheckpointDir():
-        path = tempfile.mkdtemp(prefix="railspark-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    session = build_session("local[4]", "railspark-tests", shuffle_partitions=4, extra={
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="railspark-tests-")})
     yield session
     session.stop()
 
