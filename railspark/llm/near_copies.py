@@ -5,8 +5,8 @@ matter), each run weighted by how often it occurs. DartMinHash signatures are
 cut into bands; documents that agree in a band form a bucket.
 
 Exact copies are folded into one document first. In each bucket every document
-is a candidate for the smallest one, which makes one pair per document however
-large the bucket is; documents linked so far form components. What is left are
+is a candidate for the most central one, which makes one pair per document
+however large the bucket is; documents linked so far form components. What is left are
 pairs within a bucket whose ends still lie in different components, and those
 are compared as well. Signatures settle clear cases; the others are
 decided by the runs themselves.
@@ -150,14 +150,20 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
         F.min("id").alias("id"), F.first("sketch").alias("sketch"),
         F.first("bands").alias("bands")), "near-kept")
     in_bands = kept.select("id", F.explode("bands").alias("band"))
-    heads = staged(in_bands.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n"))
-                   .filter("n > 1"), "near-heads")
-    buckets = staged(in_bands.join(heads, "band"), "near-buckets")
+    sizes = staged(in_bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "near-sizes")
+    crowded = staged(in_bands.join(sizes, "band"), "near-crowded")
+    # The text that others were copied from shares a bucket with most of them.
+    central = staged(crowded.groupBy("id").agg(F.sum("n").alias("company")), "near-company")
+    heads = staged(crowded.join(central, "id").groupBy("band").agg(
+        F.max(F.struct("company", (-F.col("id")).alias("minus_id"))).alias("head"))
+        .select("band", (-F.col("head.minus_id")).alias("head"), "head.company"), "near-heads")
+    buckets = staged(crowded.join(heads, "band"), "near-buckets")
     pairs = staged(buckets.filter("id <> head").select(
-        F.col("head").alias("a"), F.col("id").alias("b")).distinct(), "near-candidates")
+        F.col("head").alias("a"), F.col("id").alias("b"), "company").distinct(), "near-candidates")
 
     # One comparison per document joins most groups; pairs joined by then need no other.
-    links = staged(_linked(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"),
+    links = staged(_linked(pairs.groupBy("b").agg(F.max_by("a", F.struct("company", "a")).alias("a"))
+                           .select("a", "b"),
                            kept, texts, words, threshold), "near-links")
     components = staged(connected_components(links), "near-components")
     apart = (pairs.join(components.toDF("a", "component_a"), "a", "left")
