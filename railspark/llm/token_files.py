@@ -71,5 +71,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     starts = (files.groupBy("file_no").agg(F.max(F.expr("file_start + n_tokens")).alias("size"))
               .select("file_no", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shift")))
-    return (files.join(starts, "file_no")
+    return (files.join(F.broadcast(starts), "file_no")
             .withColumn("start", F.col("file_start") + F.col("shift")).drop("shift"))
