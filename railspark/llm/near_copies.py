@@ -82,8 +82,9 @@ def _sketches(size: int):
                     pa.array([xxhash.xxh3_128_digest(" ".join(t.lower().split())) if ok else None
                               for t, ok in zip(part, some)], pa.binary()),
                     pa.array([s.astype(np.uint8).tobytes() for s in signs], pa.binary()),
-                    pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))],
-                    ["id", "content", "sketch", "bands"])
+                    pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
+                    pa.array([int(n.sum()) for _, n in runs], pa.int64())],
+                    ["id", "content", "sketch", "bands", "size"])
                 at += len(part)
     return sketch
 
@@ -131,6 +132,23 @@ def _linked(pairs: DataFrame, kept: DataFrame, docs: DataFrame, size: int,
     return judged.filter(clear).select("a", "b").unionAll(checked)
 
 
+def _shareable(docs: DataFrame, sizes: DataFrame, size: int) -> DataFrame:
+    """(id, size, common): how many runs a document has, and how many of them others have too."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                runs, counts = word_runs(text.as_py(), size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(runs), doc, np.int64)), pa.array(runs.view(np.int64)),
+                     pa.array(counts.astype(np.int64))], ["id", "run", "n"])
+
+    own = (docs.select("id", "text").mapInArrow(explode, "id bigint, run bigint, n bigint")
+           .groupBy("run").agg(F.count("*").alias("docs"), F.min("id").alias("id"), F.min("n").alias("n"))
+           .filter("docs = 1").groupBy("id").agg(F.sum("n").alias("own")))
+    return sizes.join(own, "id", "left").select(
+        "id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
 def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (``id_col``, group_id) for every document.
@@ -143,12 +161,12 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"),
                         F.coalesce(text_col, F.lit("")).alias("text")).filter("id is not null")
     sketched = staged(texts.mapInArrow(
-        _sketches(words), "id bigint, content binary, sketch binary, bands array<bigint>"),
+        _sketches(words), "id bigint, content binary, sketch binary, bands array<bigint>, size bigint"),
         "near-sketches")
     # Exact copies share content, sketch and bands: one row stands for all of them.
     kept = staged(sketched.filter("content is not null").groupBy("content").agg(
         F.min("id").alias("id"), F.first("sketch").alias("sketch"),
-        F.first("bands").alias("bands")), "near-kept")
+        F.first("bands").alias("bands"), F.first("size").alias("size")), "near-kept")
     in_bands = kept.select("id", F.explode("bands").alias("band"))
     sizes = staged(in_bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "near-sizes")
     crowded = staged(in_bands.join(sizes, "band"), "near-crowded")
@@ -173,18 +191,33 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
     links = staged(links.unionAll(_linked(apart, kept, texts, words, threshold)), "near-links")
     components = staged(connected_components(links), "near-components")
 
-    # Pairs in one bucket, neither end its head, that no link has joined so far.
+    # Pairs in one bucket, neither end its head, that no link has joined so far. Two
+    # documents share no more runs than either has in common with any other here,
+    # which rules out most of them before they are paired.
     placed = staged(
         buckets.filter("n > 2").join(components.toDF("id", "component"), "id", "left")
         .join(components.toDF("head", "main"), "head", "left")
         .select("band", "id", "head", F.coalesce("component", "id").alias("component"),
                 F.coalesce("main", "head").alias("main")), "near-placed")
-    apart = placed.filter("component <> main")
-    others = placed.filter("id <> head").select(
+    split = placed.filter("component <> main").select("band").distinct()
+    open_buckets = staged(placed.filter("id <> head").join(split, "band", "left_semi"), "near-open")
+    involved = staged(open_buckets.select("id").distinct(), "near-involved")
+    shareable = staged(_shareable(
+        texts.join(involved, "id", "left_semi"),
+        kept.select("id", "size").join(involved, "id", "left_semi"), words), "near-shareable")
+    # Alike by the threshold means sizes that add up to no more than this many shared runs.
+    reach = F.floor(F.col("common") * ((1 + threshold) / threshold) + 1e-6) - F.col("size")
+    able = open_buckets.join(shareable.withColumn("reach", reach), "id")
+    smallest = able.groupBy("band").agg(F.min("size").alias("smallest"))
+    able = staged(able.join(smallest, "band").filter("reach >= smallest"), "near-able")
+    others = able.select(
         "band", F.col("id").alias("b"), F.col("component").alias("component_b"),
-        (F.col("component") == F.col("main")).alias("with_head"))
-    missing = (apart.select("band", F.col("id").alias("a"), "component").join(others, "band")
-               .filter("component <> component_b and (with_head or a < b)")
+        (F.col("component") == F.col("main")).alias("with_head"),
+        F.col("size").alias("size_b"), F.col("reach").alias("reach_b"))
+    missing = (able.filter("component <> main")
+               .select("band", F.col("id").alias("a"), "component", "size", "reach").join(others, "band")
+               .filter("component <> component_b and (with_head or a < b) "
+                       "and size <= reach_b and size_b <= reach")
                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = staged(_linked(missing, kept, texts, words, threshold), "near-links")
     if not more.isEmpty():
