@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -34,6 +34,8 @@ BANDS, BAND_ROWS = 24, 6
 # An estimate from 144 coordinates strays by 0.033 on average at 0.8; beyond
 # these distances from the threshold it decides alone.
 DOUBT_BELOW, DOUBT_ABOVE = 0.16, 0.13
+# Runs in up to so many documents are joined pair by pair; affects cost, not results.
+RARE_DOCS = 10
 _POWER = np.uint64(0x100000001B3)
 
 
@@ -132,8 +134,8 @@ def _linked(pairs: DataFrame, kept: DataFrame, docs: DataFrame, size: int,
     return judged.filter(clear).select("a", "b").unionAll(checked)
 
 
-def _shareable(docs: DataFrame, sizes: DataFrame, size: int) -> DataFrame:
-    """(id, size, common): how many runs a document has, and how many of them others have too."""
+def _run_rows(docs: DataFrame, size: int) -> DataFrame:
+    """(id, run, n): every distinct run of a document and how often it occurs there."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -142,11 +144,54 @@ def _shareable(docs: DataFrame, sizes: DataFrame, size: int) -> DataFrame:
                     [pa.array(np.full(len(runs), doc, np.int64)), pa.array(runs.view(np.int64)),
                      pa.array(counts.astype(np.int64))], ["id", "run", "n"])
 
-    own = (docs.select("id", "text").mapInArrow(explode, "id bigint, run bigint, n bigint")
-           .groupBy("run").agg(F.count("*").alias("docs"), F.min("id").alias("id"), F.min("n").alias("n"))
-           .filter("docs = 1").groupBy("id").agg(F.sum("n").alias("own")))
-    return sizes.join(own, "id", "left").select(
-        "id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    return docs.select("id", "text").mapInArrow(explode, "id bigint, run bigint, n bigint")
+
+
+def _possible_pairs(open_buckets: DataFrame, kept: DataFrame, texts: DataFrame, size: int,
+                    threshold: float) -> DataFrame:
+    """Pairs (a, b) of different components in ``open_buckets`` that can be alike by ``threshold``.
+
+    Documents are alike only if their sizes add up to at most ``share`` times
+    the runs they share. Runs that few documents have are joined and counted
+    pair by pair, which makes a bounded number of rows per run. All other runs
+    are taken as shared. No pair at the threshold is lost.
+    """
+    share = (1 + threshold) / threshold
+    involved = staged(open_buckets.select("id", "component").distinct(), "near-involved")
+    runs = staged(_run_rows(texts.join(involved, "id", "left_semi"), size), "near-run-rows")
+    few = runs.groupBy("run").agg(F.count("*").alias("docs")).filter(F.col("docs") <= RARE_DOCS)
+    rare = staged(runs.join(few, "run"), "near-rare-runs")
+    facts = staged(involved.join(kept.select("id", "size"), "id")
+                   .join(rare.groupBy("id").agg(F.sum("n").alias("rare")), "id", "left")
+                   .select("id", "component", "size",
+                           (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")), "near-facts")
+    a, b = (facts.select(*(F.col(c).alias(f"{c}_{end}") for c in facts.columns)) for end in "ab")
+
+    def alike(shared: Column) -> Column:
+        return F.col("size_a") + F.col("size_b") <= shared * share + 1e-6
+
+    common = F.least("common_a", "common_b")
+    held = rare.filter("docs > 1").join(facts.select("id", "component"), "id")
+    by_run = (held.select("run", F.col("id").alias("id_a"), F.col("n").alias("n_a"),
+                          F.col("component").alias("c_a"))
+              .join(held.select("run", F.col("id").alias("id_b"), F.col("n").alias("n_b"),
+                                F.col("component").alias("c_b")), "run")
+              .filter("id_a < id_b and c_a <> c_b")
+              .groupBy("id_a", "id_b").agg(F.sum(F.least("n_a", "n_b")).alias("shared"))
+              .join(a, "id_a").join(b, "id_b").filter(alike(common + F.col("shared"))))
+
+    # Without a rare run in common, a document needs a partner small enough for its other runs.
+    reach = F.col("common") * share + 1e-6 - F.col("size")
+    able = open_buckets.select("band", "id", "main").join(facts, "id").withColumn("reach", reach)
+    smallest = able.groupBy("band").agg(F.min("size").alias("smallest"))
+    able = staged(able.join(smallest, "band").filter("reach >= smallest"), "near-able")
+    left, right = (able.select("band", F.col("main").alias(f"main_{end}"), *(
+        F.col(c).alias(f"{c}_{end}") for c in facts.columns)) for end in "ab")
+    by_band = (left.filter("component_a <> main_a").join(right, "band")
+               .filter(F.expr("component_a <> component_b and (component_b = main_b or id_a < id_b)")
+                       & alike(common)))
+    return (by_run.select("id_a", "id_b").unionAll(by_band.select("id_a", "id_b"))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
 def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
@@ -191,9 +236,7 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
     links = staged(links.unionAll(_linked(apart, kept, texts, words, threshold)), "near-links")
     components = staged(connected_components(links), "near-components")
 
-    # Pairs in one bucket, neither end its head, that no link has joined so far. Two
-    # documents share no more runs than either has in common with any other here,
-    # which rules out most of them before they are paired.
+    # Pairs in one bucket, neither end its head, that no link has joined so far.
     placed = staged(
         buckets.filter("n > 2").join(components.toDF("id", "component"), "id", "left")
         .join(components.toDF("head", "main"), "head", "left")
@@ -201,24 +244,7 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
                 F.coalesce("main", "head").alias("main")), "near-placed")
     split = placed.filter("component <> main").select("band").distinct()
     open_buckets = staged(placed.filter("id <> head").join(split, "band", "left_semi"), "near-open")
-    involved = staged(open_buckets.select("id").distinct(), "near-involved")
-    shareable = staged(_shareable(
-        texts.join(involved, "id", "left_semi"),
-        kept.select("id", "size").join(involved, "id", "left_semi"), words), "near-shareable")
-    # Alike by the threshold means sizes that add up to no more than this many shared runs.
-    reach = F.floor(F.col("common") * ((1 + threshold) / threshold) + 1e-6) - F.col("size")
-    able = open_buckets.join(shareable.withColumn("reach", reach), "id")
-    smallest = able.groupBy("band").agg(F.min("size").alias("smallest"))
-    able = staged(able.join(smallest, "band").filter("reach >= smallest"), "near-able")
-    others = able.select(
-        "band", F.col("id").alias("b"), F.col("component").alias("component_b"),
-        (F.col("component") == F.col("main")).alias("with_head"),
-        F.col("size").alias("size_b"), F.col("reach").alias("reach_b"))
-    missing = (able.filter("component <> main")
-               .select("band", F.col("id").alias("a"), "component", "size", "reach").join(others, "band")
-               .filter("component <> component_b and (with_head or a < b) "
-                       "and size <= reach_b and size_b <= reach")
-               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    missing = staged(_possible_pairs(open_buckets, kept, texts, words, threshold), "near-missing")
     more = staged(_linked(missing, kept, texts, words, threshold), "near-links")
     if not more.isEmpty():
         components = staged(connected_components(links.unionAll(more)), "near-components")
