@@ -7,8 +7,8 @@ cut into bands; documents that agree in a band form a bucket.
 Exact copies are folded into one document first. In each bucket every document
 is a candidate for the most central one, which makes one pair per document
 however large the bucket is; documents linked so far form components. What is left are
-pairs within a bucket whose ends still lie in different components, and those
-are compared as well. Signatures settle clear cases; the others are
+pairs within a bucket whose ends still lie in different components. Of those,
+the ones that share enough runs to be alike are compared as well. Signatures settle clear cases; the others are
 decided by the runs themselves.
 """
 

@@ -112,6 +112,33 @@ def test_near_copies(spark):
     assert near_copies.near_copy_groups(found.limit(0)).count() == 0
 
 
+def test_no_alike_pair_is_ruled_out(spark):
+    pick, base = random.Random(13), prose(14, 200).split()
+
+    def edited(words: list[str], count: int) -> list[str]:
+        words = list(words)
+        for at in pick.sample(range(len(words)), count):
+            words[at] = f"new{pick.randrange(40)}"
+        return words
+
+    far = [edited(base, pick.randint(2, 9)) for _ in range(30)]
+    texts = [" ".join(words) for words in far + [edited(words, 2)[:pick.randint(180, 200)] for words in far]]
+    bags = [dict(zip(*(x.tolist() for x in near_copies.word_runs(text, 5)))) for text in texts]
+
+    def similarity(x: dict, y: dict) -> float:
+        shared = sum(min(n, y.get(run, 0)) for run, n in x.items())
+        return shared / (sum(x.values()) + sum(y.values()) - shared)
+
+    want = {(i, j) for j in range(len(texts)) for i in range(j) if similarity(bags[i], bags[j]) >= .8}
+    found = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    # One bucket in which no document is linked yet.
+    bucket = found.select(F.lit(1).alias("band"), "id", F.col("id").alias("component"),
+                          F.lit(-1).cast("bigint").alias("main"))
+    sizes = spark.createDataFrame([(i, sum(b.values())) for i, b in enumerate(bags)], "id bigint, size bigint")
+    got = {(r.a, r.b) for r in near_copies._possible_pairs(bucket, sizes, found, 5, .8).collect()}
+    assert want and want <= got and len(got) < len(texts) * (len(texts) - 1) / 2
+
+
 def test_secrets_and_redaction(spark):
     # Credentials made up for this test.
     key, mixed = "AKIA" + "Q7" * 9, "Zk3" * 8
