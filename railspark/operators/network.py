@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.db import RailDB
+from railspark.functions.requests import of_kind
 from railspark.operators.components import connected_components
 from railspark.operators.search import station_trains
 
@@ -115,3 +116,43 @@ def min_transfer_counts(db: RailDB, origin, day) -> DataFrame:
             break
         reached = reached.unionByName(frontier.withColumn("n_routes", F.lit(k)))
     return reached.filter(F.col("n_routes") > 0)
+
+
+def trip_demand_coverage(db: RailDB, requests: DataFrame) -> DataFrame:
+    """Searches and fewest rides per searched (station_id, dest_station_id, day).
+
+    ``n_searches`` counts the logged calls of both trip searches; those with a
+    null argument are left out. ``n_routes`` counts rides as
+    :func:`min_transfer_counts` does: 0 for a station to itself, null when no
+    sequence of rides connects the two. All searched origins are explored
+    together, one ride per round; an origin leaves once all its trips are found.
+    """
+    trip = ["station_id", "dest_station_id", "day"]
+    demand = _checkpoint(of_kind(requests, "single_route_trip", "combination_route_trip")
+                         .dropna(subset=trip).groupBy(*trip).agg(F.count("*").alias("n_searches")))
+    open_trips = demand.filter("station_id <> dest_station_id").select(
+        "day", F.col("station_id").alias("origin"), F.col("dest_station_id").alias("station_id"))
+    days = db.schedule.select("route_id", "day").join(
+        demand.select("day").distinct(), "day").distinct()
+    usable = _checkpoint(db.route_station.select("route_id", "station_id").distinct()
+                         .join(days, "route_id"))
+    place = ["day", "origin", "station_id"]
+    frontier = open_trips.select("day", "origin", F.col("origin").alias("station_id")).distinct()
+    reached, found = frontier, frontier.filter("false").withColumn("n_routes", F.lit(0))
+    for k in itertools.count(1):
+        rides = frontier.join(usable, ["day", "station_id"]).select("day", "origin", "route_id").distinct()
+        frontier = _checkpoint(rides.join(usable, ["day", "route_id"]).select(*place).distinct()
+                               .join(reached, place, "left_anti"))
+        found = found.unionByName(
+            open_trips.join(frontier, place, "left_semi").withColumn("n_routes", F.lit(k)))
+        open_trips = _checkpoint(open_trips.join(frontier, place, "left_anti"))
+        reached = reached.unionByName(frontier)
+        frontier = frontier.join(open_trips.select("day", "origin").distinct(), ["day", "origin"],
+                                 "left_semi")
+        if frontier.isEmpty():
+            break
+    fewest = found.select("day", F.col("origin").alias("station_id"),
+                          F.col("station_id").alias("dest_station_id"), "n_routes")
+    same = F.col("station_id") == F.col("dest_station_id")
+    return demand.join(fewest, trip, "left").select(
+        *trip, "n_searches", F.when(same, 0).otherwise(F.col("n_routes")).alias("n_routes"))

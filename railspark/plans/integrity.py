@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railspark.db import load_db
+from railspark.operators import constraints
 from railspark.operators import integrity as K
 from railspark.plans.common import CASCADE_CUSTOMER, db_of, run_dir
 from railspark.schema import REFERENCES, TABLES, Reference, references_of
@@ -120,3 +121,39 @@ n AS (
          (SELECT count(*) FROM rail_reservation) - (SELECT count(*) FROM res_keep)
   UNION ALL SELECT 'rail_ticket', (SELECT count(*) FROM rail_ticket) - (SELECT count(*) FROM tk_keep))
 SELECT table_name, CAST(n_deleted AS BIGINT) AS n_deleted FROM n WHERE n_deleted > 0"""
+
+
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the database that the keys and references allow and list what was refused.
+
+    The ten clean tables and the refused rows are written to a fresh folder
+    below the shared folder; the result counts refused rows per key value.
+    """
+    _, refused = constraints.enforce_constraints(db_of(spark, data_dir),
+                                                 run_dir(spark, "enforce_constraints"))
+    return constraints.refusal_report(refused)
+
+
+def _checked_sql(table: str) -> str:
+    """CTEs: the rows of a table with ``ok``, and the keys of those that pass."""
+    holds = []
+    for ref in references_of(table):
+        empty = " OR ".join(f"c.{c} IS NULL" for c in ref.columns)
+        match = " AND ".join(f"p.{pk} = c.{c}" for pk, c in zip(ref.parent_key, ref.columns))
+        holds.append(f"({empty} OR EXISTS (SELECT 1 FROM {ref.parent}_keys p WHERE {match}))")
+    key = ", ".join(TABLES[table][2])
+    return (f"{table}_checked AS (SELECT c.*, {' AND '.join(holds) or 'true'} AS ok FROM {table} c),\n"
+            f"{table}_keys AS (SELECT DISTINCT {key} FROM {table}_checked WHERE ok)")
+
+
+def _refused_sql(table: str) -> str:
+    key = TABLES[table][2]
+    k2 = key[1] if len(key) > 1 else "CAST(NULL AS BIGINT)"
+    n_rows = "count(*) - CASE WHEN bool_or(ok) THEN 1 ELSE 0 END"
+    return (f"SELECT '{table}' AS table_name, {key[0]} AS key_1, {k2} AS key_2, "
+            f"CASE WHEN bool_and(ok) THEN 'repeat' ELSE 'reference' END AS reason, {n_rows} AS n_rows "
+            f"FROM {table}_checked GROUP BY {', '.join(key)} HAVING {n_rows} > 0")
+
+
+ENFORCE_CONSTRAINTS_SQL = ("WITH " + ",\n".join(map(_checked_sql, TABLES)) + "\n"
+                           + "\nUNION ALL\n".join(map(_refused_sql, TABLES)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railspark.operators import network as N
 from railspark.operators import search as S
-from railspark.plans.common import HUB_STATION, SEARCH_DAY, db_of
+from railspark.plans.common import HUB_STATION, SEARCH_DAY, db_of, requests_of
 from railspark.session import ensure_shared_dir
 
 
@@ -103,3 +103,9 @@ bfs(station_id, n) AS (
   SELECT hop.t, bfs.n + 1 FROM bfs JOIN hop ON bfs.station_id = hop.s WHERE bfs.n < 64)
 SELECT station_id, CAST(min(n) AS INTEGER) AS n_routes FROM bfs
 WHERE station_id <> {HUB_STATION} GROUP BY station_id"""
+
+
+def trip_demand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches per station pair and weekday, and the fewest rides that make the trip."""
+    ensure_shared_dir(spark)
+    return N.trip_demand_coverage(db_of(spark, data_dir), requests_of(spark, data_dir))

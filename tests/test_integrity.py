@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from railspark.operators import constraints
 from railspark.operators import integrity as K
 from railspark.schema import REFERENCES
 from tests.conftest import handmade_rows, make_db, rows
@@ -99,3 +100,20 @@ def test_cascade_leaves_no_new_orphans(spark, work_dir):
 def test_every_reference_is_declared_once():
     assert len(REFERENCES) == 11
     assert len({(r.child, r.columns) for r in REFERENCES}) == 11
+
+
+def test_refusals_spread_and_one_row_per_key_stays(spark, work_dir):
+    data = handmade_rows()
+    # Train 77 is unknown: its departure goes, then the reservation on it, then the ticket.
+    data["rail_schedule"] = data["rail_schedule"] + [(10, 5, 3600, 77), (10, 2, 60, 1), (10, 2, 60, 1)]
+    data["rail_reservation"] = data["rail_reservation"] + [(106, 1, 10, 77, 5), (107, None, 10, 1, 5)]
+    data["rail_ticket"] = data["rail_ticket"] + [(901, 106, 1), (902, 107, None), (902, 555, 1)]
+    data["rail_customer"] = data["rail_customer"] + [(2, None, "Dup", "x", "y", "z")]
+    clean, refused = constraints.enforce_constraints(make_db(spark, data), work_dir + "/first")
+    assert rows(constraints.refusal_report(refused)) == [
+        ("rail_customer", 2, None, "repeat", 1), ("rail_reservation", 106, None, "reference", 1),
+        ("rail_schedule", 10, 1, "repeat", 2), ("rail_schedule", 10, 77, "reference", 1),
+        ("rail_ticket", 901, None, "reference", 1), ("rail_ticket", 902, None, "reference", 1)]
+    assert rows(clean.ticket, "ticket_id", "reservation_id") == [(900, 100), (902, 107)]
+    _, again = constraints.enforce_constraints(clean, work_dir + "/second")
+    assert rows(constraints.refusal_report(again)) == []

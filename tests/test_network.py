@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
+import pytest
+
+from railspark.db import load_db, load_requests
 from railspark.operators import network as N
-from tests.conftest import rows
+from tests.conftest import MONDAY, data_dir, handmade_rows, make_db, rows
 
 
 def test_components(handmade):
@@ -33,3 +38,49 @@ def test_station_daily_service(handmade):
     assert got[(1, 1)] == 3
     assert got[(3, 2)] == 1
     assert (6, 1) not in got
+
+
+def test_double_booking(spark):
+    # Train 1 already leaves on route 10 on Monday at 08:00.
+    db = make_db(spark, handmade_rows(extra_schedule=[(12, 1, 8 * 3600, 1)]))
+    assert rows(N.train_double_bookings(db)) == [(1, 1, 8 * 3600, 2)]
+
+
+def fewest_rides(routes: dict[int, set[int]], start: int) -> dict[int, int]:
+    """Breadth-first search over the stations of one day's routes."""
+    found, todo = {start: 0}, [start]
+    for station in todo:
+        for stations in routes.values():
+            if station in stations:
+                for other in stations - found.keys():
+                    found[other] = found[station] + 1
+                    todo.append(other)
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_trip_demand_coverage_equals_search_from_every_origin(spark, scale):
+    db, requests = load_db(spark, data_dir(scale)), load_requests(spark, data_dir(scale))
+    days = defaultdict(lambda: defaultdict(set))
+    for day, route, station in rows(db.schedule.join(db.route_station, "route_id").select(
+            "day", "route_id", "station_id").distinct()):
+        days[day][route].add(station)
+    calls = {(r.request_seq, (r.station_id, r.dest_station_id, r.day)) for r in requests.collect()
+             if r.kind in ("single_route_trip", "combination_route_trip")}
+    trips = Counter(trip for _, trip in calls if None not in trip)
+    searches = {start: fewest_rides(days[start[1]], start[0]) for start in {(a, d) for a, _, d in trips}}
+    want = {(a, b, d, n, searches[a, d].get(b)) for (a, b, d), n in trips.items()}
+    got = N.trip_demand_coverage(db, requests).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_trip_demand_of_odd_searches(spark, handmade):
+    asked = [(1, 1, 5, 1), (1, 1, 5, 1), (2, 1, 5, 1), (3, 4, 4, 1), (4, 1, 6, 1), (5, 99, 1, 1),
+             (6, None, 1, 1), (7, 5, 1, 1)]
+    log = spark.createDataFrame(
+        [(seq, MONDAY, MONDAY, "single_route_trip", a, b, day) for seq, a, b, day in asked],
+        "request_seq bigint, issued_at timestamp_ntz, received_at timestamp_ntz, kind string, "
+        "station_id bigint, dest_station_id bigint, day int")
+    assert rows(N.trip_demand_coverage(handmade, log)) == [
+        (1, 5, 1, 2, 2), (1, 6, 1, 1, None), (4, 4, 1, 1, 0), (5, 1, 1, 1, 2), (99, 1, 1, 1, None)]
+    assert rows(N.trip_demand_coverage(handmade, log.limit(0))) == []
