@@ -36,23 +36,18 @@ class Propensity(NamedTuple):
     scored: DataFrame        # reservation_id, ticketed, p_ticketed, split
     model: PipelineModel
     test_auc: float | None   # area under the ROC curve on the held-out split
+    labelled: DataFrame      # the rows the model was trained and tested on
 
 
-def labelled_reservations(db: RailDB) -> DataFrame:
-    """Reservations with ``ticketed`` (0/1), raw features and a train/test ``split``."""
-    ticketed = (db.ticket.select("reservation_id").dropna().distinct()
-                .withColumn("ticketed", F.lit(1.0)))
+def reservation_features(db: RailDB, reservations: DataFrame) -> DataFrame:
+    """Raw features of ``reservations``, counted over the stored reservations."""
     per_customer = db.reservation.groupBy("customer_id").agg(F.count("*").alias("customer_res"))
     per_route = db.reservation.groupBy("route_id").agg(F.count("*").alias("route_res"))
-    split = F.when(F.pmod(F.xxhash64("reservation_id"), F.lit(100)) < TEST_PCT, F.lit("test")) \
-        .otherwise(F.lit("train"))
-    return (db.reservation
-            .join(ticketed, "reservation_id", "left")
+    return (reservations
             .join(departures_per_pair(db), ["route_id", "train_id"], "left")
             .join(per_customer, "customer_id", "left")
             .join(per_route, "route_id", "left")
             .select("reservation_id", "customer_id",
-                    F.coalesce("ticketed", F.lit(0.0)).alias("ticketed"),
                     F.log1p(F.coalesce(F.col("price"), F.lit(0)).cast("double")).alias("log_price"),
                     F.col("price").isNull().cast("double").alias("price_missing"),
                     (F.coalesce("dep_time_s", F.lit(0)) / 3600.0).alias("dep_hour"),
@@ -60,17 +55,27 @@ def labelled_reservations(db: RailDB) -> DataFrame:
                     F.coalesce("n_departures", F.lit(0)).cast("double").alias("n_departures"),
                     F.log1p(F.coalesce("customer_res", F.lit(0)).cast("double"))
                     .alias("log_customer_res"),
-                    F.log1p(F.coalesce("route_res", F.lit(0)).cast("double")).alias("log_route_res"),
-                    split.alias("split")))
+                    F.log1p(F.coalesce("route_res", F.lit(0)).cast("double")).alias("log_route_res")))
+
+
+def labelled_reservations(db: RailDB) -> DataFrame:
+    """Stored reservations with ``ticketed`` (0/1), raw features and a train/test ``split``."""
+    ticketed = (db.ticket.select("reservation_id").dropna().distinct()
+                .withColumn("ticketed", F.lit(1.0)))
+    held_out = F.pmod(F.xxhash64("reservation_id"), F.lit(100)) < TEST_PCT
+    return (reservation_features(db, db.reservation).join(ticketed, "reservation_id", "left")
+            .withColumns({"ticketed": F.coalesce("ticketed", F.lit(0.0)),
+                          "split": F.when(held_out, "test").otherwise("train")}))
 
 
-def with_customer_rate(rows: DataFrame) -> DataFrame:
+def with_customer_rate(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``customer_rate``: smoothed ticketing rate of the customer's training rows.
 
-    Training rows leave their own label out; the overall training rate is a
-    scalar subquery.
+    The rates come from the training rows in ``labelled``. ``rows`` that are
+    training rows themselves leave their own label out; the overall training
+    rate is a scalar subquery.
     """
-    train = rows.filter(F.col("split") == "train")
+    train = labelled.filter(F.col("split") == "train")
     prior = train.select(F.avg("ticketed")).scalar()
     stats = train.groupBy("customer_id").agg(F.sum("ticketed").alias("_s"),
                                              F.count("*").alias("_n"))
@@ -87,11 +92,12 @@ def ticketing_propensity(db: RailDB, max_iter: int = 20, evaluate: bool = True)
     """Train on the training split, score every reservation and, with
     ``evaluate``, report the held-out AUC.
 
-    The feature rows are checkpointed once (to the shared checkpoint
-    folder), so fitting, scoring and evaluation read them instead of
-    repeating the joins behind them.
+    The labelled rows are checkpointed once (to the shared checkpoint
+    folder), so the customer rates, fitting, scoring and evaluation read them
+    instead of repeating the joins behind them.
     """
-    rows = with_customer_rate(labelled_reservations(db)).checkpoint(eager=True)
+    labelled = labelled_reservations(db).checkpoint(eager=True)
+    rows = with_customer_rate(labelled, labelled)
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["dep_day"], outputCols=["dep_day_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC + ["dep_day_vec"], outputCol="features"),
@@ -106,4 +112,16 @@ def ticketing_propensity(db: RailDB, max_iter: int = 20, evaluate: bool = True)
             .evaluate(scored.filter(F.col("split") == "test"))
     out = scored.select("reservation_id", F.col("ticketed").cast("int").alias("ticketed"),
                         vector_to_array("probability")[1].alias("p_ticketed"), "split")
-    return Propensity(out, model, auc)
+    return Propensity(out, model, auc, labelled)
+
+
+def score_new_reservations(db: RailDB, fitted: Propensity, new: DataFrame) -> DataFrame:
+    """(reservation_id, p_ticketed) for reservations that are not stored yet.
+
+    ``new`` has the columns of ``rail_reservation``. Its features come from
+    the stored reservations alone; an unknown customer gets the overall rate.
+    """
+    rows = reservation_features(db, new).withColumns(
+        {"ticketed": F.lit(None).cast("double"), "split": F.lit("new")})
+    return fitted.model.transform(with_customer_rate(rows, fitted.labelled)).select(
+        "reservation_id", vector_to_array("probability")[1].alias("p_ticketed"))

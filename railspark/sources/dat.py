@@ -104,26 +104,30 @@ def read_dat(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     Splitting each line on ``;`` gives the fields; empty text becomes null,
     ``True`` / ``False`` become booleans and ``HH:MM[:SS]`` becomes seconds.
+    A line with another number of fields, or a value that does not convert,
+    fails the read with a message that quotes the line.
     """
     schema = TABLES[table][1]
     cols = dat_columns(table)
     fields = F.split(F.col("value"), ";", -1)
-    out = []
+    out, unfit = [], F.size(fields) != len(cols)
     for i, name in enumerate(cols):
         raw = null_if_empty(F.try_element_at(fields, F.lit(i + 1)))
         kind = schema[name].dataType
         if isinstance(kind, T.BooleanType):
-            out.append(F.when(raw == "True", True).when(raw == "False", False).alias(name))
+            value = F.when(raw == "True", True).when(raw == "False", False)
         elif name == "time_s":
-            parts = F.split(raw, ":")
-            secs = (F.element_at(parts, 1).cast("int") * 3600
-                    + F.element_at(parts, 2).cast("int") * 60
-                    + F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0)))
-            out.append(secs.alias(name))
+            hours, minutes, seconds = (F.try_element_at(F.split(raw, ":"), F.lit(n)).try_cast("int")
+                                       for n in (1, 2, 3))
+            value = F.when(raw.rlike("^[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"),
+                           hours * 3600 + minutes * 60 + F.coalesce(seconds, F.lit(0)))
         else:
-            out.append(raw.try_cast(kind).alias(name) if not isinstance(kind, T.StringType)
-                       else raw.alias(name))
-    return spark.read.text(path).select(*out)
+            value = raw if isinstance(kind, T.StringType) else raw.try_cast(kind)
+        out.append(value.alias(name))
+        unfit = unfit | (raw.isNotNull() & value.isNull())
+    message = F.concat(F.lit(f"not a line of {table}: "), F.col("value"))
+    fits = F.when(unfit, F.raise_error(message).cast("boolean")).otherwise(True)
+    return spark.read.text(path).filter(fits).select(*out)
 
 
 def read_delimited(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from railspark.db import load_db
 from railspark.sources import dat as D
 from tests.conftest import data_dir, handmade_rows, make_db, none_last, rows
@@ -47,3 +49,10 @@ def test_delimited_reader_keeps_blanks(spark, work_dir):
         fh.write("1;Ada ;Vale;4 Elm St, Apt 2;Norton;PA 15001\n")
     got = D.read_delimited(spark, path, "rail_customer").collect()[0]
     assert got["fname"] == "Ada " and got["street"] == "4 Elm St, Apt 2"
+
+
+@pytest.mark.parametrize("line", ["7;1;08:00", "7;1;08:00;3;9", "7;x;08:00;3", "7;1;8 am;3"])
+def test_lines_that_do_not_fit_fail_the_read(spark, work_dir, line):
+    spark.createDataFrame([("7;1;08:00;3",), (line,)], "value string").write.text(work_dir + "/bad")
+    with pytest.raises(Exception, match="not a line of rail_schedule"):
+        D.read_schedule(spark, work_dir + "/bad").collect()

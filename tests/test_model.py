@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from railspark.db import load_db
-from railspark.operators.propensity import ticketing_propensity
+from railspark.operators.propensity import score_new_reservations, ticketing_propensity
 from tests.conftest import data_dir
 
 
@@ -16,3 +16,11 @@ def test_held_out_auc(spark):
     assert scored.filter("p_ticketed < 0 OR p_ticketed > 1").count() == 0
     splits = dict(scored.groupBy("split").count().collect())
     assert 0.1 < splits["test"] / (splits["test"] + splits["train"]) < 0.3
+
+    # Customer 7 tickets far more of its reservations than others do; -1 is unknown.
+    new = spark.createDataFrame([(-1, 7, 1, 1, 50), (-2, -1, 1, 1, 50), (-3, None, None, None, None)],
+                                db.reservation.schema)
+    chance = dict(score_new_reservations(db, result, new).collect())
+    assert set(chance) == {-1, -2, -3} and all(0 < p < 1 for p in chance.values())
+    assert chance[-1] > scored.agg({"p_ticketed": "avg"}).first()[0] > 0
+    assert chance[-1] > chance[-2]
