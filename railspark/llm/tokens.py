@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -15,7 +16,8 @@ class TextTokenizer:
     """Packed little-endian ids of a text, by a vocabulary in ``tokenizers`` JSON.
 
     With the usual byte-level pre-tokenizer each distinct word is encoded
-    once per worker; with any other one the whole text is encoded at once.
+    once per worker; with any other one the whole text is encoded at once. A
+    worker keeps the tokenizer and its words from one task to the next.
     Strings of special tokens inside a text are ordinary text.
     """
 
@@ -23,6 +25,9 @@ class TextTokenizer:
         self.spec = spec
         self._prepare()
 
+    def __reduce__(self):
+        return _kept_tokenizer, (self.spec,)
+
     @classmethod
     def from_file(cls, path: str) -> TextTokenizer:
         with open(path, encoding="utf-8") as file:
@@ -41,21 +46,19 @@ class TextTokenizer:
         self._first: dict[str, bytes] = {}
         self._rest: dict[str, bytes] = {}
 
-    def __getstate__(self):
-        return {"spec": self.spec}
-
-    def __setstate__(self, state):
-        self.spec = state["spec"]
-        self._prepare()
-
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
     def _learn(self, cache: dict[str, bytes], words: set[str], prefix: str) -> None:
-        """Make ``cache`` hold all of ``words``, encoding the new ones together."""
+        """Make ``cache`` hold all of ``words``, encoding the new ones together.
+
+        A full cache keeps only those of ``words`` that it has, mostly common ones.
+        """
         if len(cache) > CACHE_WORDS:
+            kept = {word: cache[word] for word in words if word in cache}
             cache.clear()
+            cache.update(kept)
         new = [word for word in words if word not in cache]
         cache.update(zip(new, self._encode([prefix + word for word in new])))
 
@@ -74,6 +77,11 @@ class TextTokenizer:
                 yield self._first[head] + b"".join(map(rest, words))
 
 
+@lru_cache(maxsize=2)
+def _kept_tokenizer(spec: str) -> TextTokenizer:
+    return TextTokenizer(spec)
+
+
 def in_parts(texts: Iterable[str | None], characters: int = 1 << 19) -> Iterator[list[str]]:
     """Split ``texts`` into runs of about ``characters``, to bound a task's memory."""
     part, size = [], 0
