@@ -28,9 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many documents share; every document stays."""
-    kept = lines.drop_shared_lines(docs, lines.shared_line_bitmaps(docs, SHARED_LINE_DOCS))
-    return _with_text(kept, F.col("kept"), docs.columns)
+    """Keep lines that many documents share only in the first of them.
+
+    Documents that this leaves without text are copies throughout and go.
+    """
+    kept = lines.drop_shared_lines(
+        docs, lines.shared_line_bitmaps(docs, SHARED_LINE_DOCS, keep_first=True))
+    return _with_text(kept.filter((F.col("n_dropped") == 0) | F.col("kept").rlike(r"\S")),
+                      F.col("kept"), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,21 +51,25 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(places, pa.binary())], ["hash", "doc", "places"])
 
 
-def _shared_runs(least: int):
+def _shared_runs(least: int, keep_first: bool):
     """Stream sorted rows; return dropped places, and what is open at the borders.
 
     Output rows: ``dropped`` true (the line has enough documents), false (too
-    few in this partition, but the run touches its border) or null (only
-    ``n``, the run's count, for a run at a border).
+    few in this partition, but the run touches its border; with ``keep_first``
+    also the run's first document here) or null (only ``n`` and ``doc``, the
+    run's count and first document, for a run at a border).
     """
 
+    def shared(rows: pd.DataFrame, leads) -> pd.DataFrame:
+        return rows.assign(dropped=~(rows["doc"] == leads) if keep_first else True, n=0)
+
     def stream(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.DataFrame()          # rows of the last run while they are fewer than least
-        run, count, first = None, 0, True
+        run, lead, count, first = None, None, 0, True
         columns = ["hash", "doc", "places", "dropped", "n"]
 
-        def ends(key, n):
-            return pd.DataFrame([[key, None, None, None, n]], columns=columns)
+        def ends(key, doc, n):
+            return pd.DataFrame([[key, doc, None, None, n]], columns=columns)
 
         for frame in frames:
             if frame.empty:
@@ -75,32 +79,35 @@ def _shared_runs(least: int):
             sizes = np.diff(np.concatenate([starts, [len(key)]]))
             out = []
             joined = key[0] == run
+            leads = frame["doc"].to_numpy()[starts].astype(object)    # may hold nulls
             if not joined and run is not None:       # the run ended with the last frame
                 if first:
-                    out += [ends(run, count), held.assign(dropped=False, n=0)]
+                    out += [ends(run, lead, count), held.assign(dropped=False, n=0)]
                 first = False
                 count, held = 0, held.iloc[:0]
             totals = sizes.copy()
             totals[0] += count
+            if joined:
+                leads[0] = lead
             if joined and totals[0] >= least and len(held):
-                out.append(held.assign(dropped=True, n=0))
+                out.append(shared(held, lead))
                 held = held.iloc[:0]
             enough = np.repeat(totals >= least, sizes)
-            out.append(frame[enough].assign(dropped=True, n=0))
+            out.append(shared(frame[enough], np.repeat(leads, sizes)[enough]))
             if len(starts) > 1:
                 if first:                            # the partition's first run ends here
-                    out.append(ends(key[0], int(totals[0])))
+                    out.append(ends(key[0], leads[0], int(totals[0])))
                     if totals[0] < least:
                         out += [held.assign(dropped=False, n=0),
                                 frame[:sizes[0]].assign(dropped=False, n=0)]
                 first = False
                 held = held.iloc[:0]
-            run, count = key[-1], int(totals[-1])
+            run, lead, count = key[-1], leads[-1], int(totals[-1])
             if count < least:
                 held = pd.concat([held, frame[starts[-1]:]]) if len(held) else frame[starts[-1]:]
             yield from (f[columns] for f in out if len(f))
         if run is not None:                          # the last run touches the border
-            yield ends(run, count)
+            yield ends(run, lead, count)
             if len(held):
                 yield held.assign(dropped=False, n=0)[columns]
 
@@ -108,26 +115,30 @@ def _shared_runs(least: int):
 
 
 def shared_line_bitmaps(docs: DataFrame, least_docs: int = 10, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", keep_first: bool = False) -> DataFrame:
     """Return (``id_col``, keep) for each document with a line found in ``least_docs`` documents.
 
     ``keep`` is a zlib-compressed bitmap with a set bit for each line to keep,
-    up to the last dropped one. Document ids must be distinct; a row without
-    an id counts as one document and keeps its lines. Null text has one empty
-    line.
+    up to the last dropped one. With ``keep_first`` a shared line stays in the
+    first document that has it, so no line is lost altogether; rows without an
+    id come first, then the smallest id. Document ids must be distinct; a row
+    without an id counts as one document and keeps its lines. Null text has one
+    empty line.
     """
     rows = (docs.select(F.col(id_col).cast("bigint"), text_col)
             .mapInArrow(_line_rows, "hash binary, doc bigint, places binary"))
     found = staged(
         rows.repartitionByRange("hash", "doc").sortWithinPartitions("hash", "doc")
-        .mapInPandas(_shared_runs(least_docs),
+        .mapInPandas(_shared_runs(least_docs, keep_first),
                      "hash binary, doc bigint, places binary, dropped boolean, n bigint"),
         "shared-lines")
     # Two runs per partition at most are open, with fewer than least_docs rows each.
-    open_lines = (found.filter("dropped is null").groupBy("hash").agg(F.sum("n").alias("total"))
-                  .filter(F.col("total") >= least_docs).select("hash"))
+    open_lines = (found.filter("dropped is null").groupBy("hash")
+                  .agg(F.sum("n").alias("total"), F.min(F.struct("doc")).alias("first"))
+                  .filter(F.col("total") >= least_docs).select("hash", "first"))
+    late = ~F.col("doc").eqNullSafe(F.col("first.doc")) if keep_first else F.lit(True)
     dropped = (found.filter("dropped").select("doc", "places")
-               .unionAll(found.filter("not dropped").join(open_lines, "hash", "left_semi")
+               .unionAll(found.filter("not dropped").join(open_lines, "hash").filter(late)
                          .select("doc", "places")).filter("doc is not null"))
 
     @F.pandas_udf("binary")

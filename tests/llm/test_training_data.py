@@ -102,6 +102,35 @@ def test_shared_lines(spark):
         assert (row.kept, row.n_lines, row.n_dropped) == ("\n".join(want), len(text), len(text) - len(want))
 
 
+def test_first_document_keeps_shared_lines(spark):
+    # Few distinct lines over many partitions, so that runs of one line cross their borders.
+    pick = random.Random(41)
+    texts = ["\n".join(pick.choice(["one", "two", "three", f"own {i}"]) for _ in range(4)) for i in range(300)]
+    unnamed = [(None, "three")] * 8
+    found = spark.createDataFrame([*enumerate(texts), *unnamed], "doc_id bigint, text string").repartition(5)
+    first: dict[str, int | None] = {"three": None}
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            first.setdefault(line, i)
+    for batch in ("10000", "7"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        try:
+            bitmaps = lines.shared_line_bitmaps(found, 10, keep_first=True)
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        for row in lines.drop_shared_lines(found, bitmaps).collect():
+            text = "three" if row.doc_id is None else texts[row.doc_id]
+            assert row.kept == "\n".join(x for x in text.split("\n") if first[x] == row.doc_id)
+
+
+def test_pipeline_keeps_one_of_many_copies(spark, work_dir):
+    rows = [(i, prose(33) + "\n" + prose(34), "en", "web", 0) for i in range(12)]
+    found = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, found, work_dir)
+    assert [(r.doc_id, r.text) for r in found.collect()] == [(0, rows[0][1])]
+
+
 def test_near_copies(spark):
     base = prose(7, 300).split()
     texts = [" ".join(base), " ".join(base).upper(), " ".join(base[:150] + ["new"] + base[151:]),
