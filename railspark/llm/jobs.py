@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from railspark.session import fresh_dir, shared_dir
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 SHARED_LINE_DOCS = 10
+# Ids that a task gathers before it hands them on; bounds its memory, not the results.
+PART_BYTES = 1 << 20
 
 
 def _tokenizer_file(name: str) -> str:
@@ -78,26 +82,47 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_pieces(docs: DataFrame, tokenizer: TextTokenizer, capacity: int, end_id: int) -> DataFrame:
-    """Cut every document's ids, closed by ``end_id``, into pieces of at most ``capacity``."""
+    """Cut every document's ids, closed by ``end_id``, into pieces of at most ``capacity``.
+
+    ``token_ids`` holds a piece's ids as packed little-endian 32-bit integers.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.pandas_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        found = []
-        for ids in shared.value.encode(texts.tolist()):
-            ids += end
-            found.append([(i, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]))
-                          for i, (start, length)
-                          in enumerate(packing.cut_pieces(len(ids) // 4, capacity))])
-        return pd.Series(found, dtype=object)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "piece", "start", "length", "token_ids"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            types = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+
+            def part(rows: list[tuple]) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return docs.select("doc_id", F.explode(cut(F.coalesce("text", F.lit("")))).alias("p")).select(
-        "doc_id", "p.*")
+            rows, size = [], 0
+            texts = (text.as_py() for text in batch.column(1))
+            for doc, ids in zip(batch.column(0).to_pylist(), shared.value.encode(texts)):
+                ids += end
+                rows += [(doc, i, start, length, ids[4 * start:4 * (start + length)])
+                         for i, (start, length)
+                         in enumerate(packing.cut_pieces(len(ids) // 4, capacity))]
+                size += len(ids)
+                if size >= PART_BYTES:
+                    yield part(rows)
+                    rows, size = [], 0
+            if rows:
+                yield part(rows)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, f"doc_id {id_type}, piece int, start bigint, length bigint, token_ids binary")
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pack all documents into sequences of at most ``capacity`` tokens."""
+    """Pack all documents into sequences of at most ``capacity`` tokens.
+
+    Each row is a piece of a document with its ``token_ids`` and its place.
+    """
     tokenizer = TextTokenizer.from_file(_tokenizer_file("byte_bpe_50k.json"))
     pieces = staged(token_pieces(docs, tokenizer, capacity, END_ID), "pieces")
     return packing.pack(pieces, ["doc_id", "piece"], capacity)
@@ -105,7 +130,9 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens."""
-    return pack_documents(table(spark, data_dir, "documents"))
+    packed = pack_documents(table(spark, data_dir, "documents"))
+    return packed.select(*(F.crc32("token_ids").alias("ids_crc32") if c == "token_ids" else c
+                           for c in packed.columns))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,19 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert packing.cut_pieces(2500, 1024) == [(0, 452), (452, 1024), (1476, 1024)]
 
 
+def test_packed_sequences_hold_the_token_ids(docs):
+    path = tokenizer_path("byte_bpe_50k.json")
+    plain, pieces = Tokenizer.from_file(path), {}
+    plain.encode_special_tokens = True
+    for row in corpus_pipeline.pack_documents(docs, 64).collect():
+        ids = np.frombuffer(row.token_ids, "<u4").tolist()
+        assert len(ids) == row.length
+        pieces.setdefault(row.doc_id, []).append((row.start, ids))
+    for i, text in enumerate(ODD):
+        want = plain.encode(text or "", add_special_tokens=False).ids + [2]
+        assert sum((ids for _, ids in sorted(pieces[i])), []) == want
+
+
 def test_shared_lines(spark):
     pick = random.Random(4)
     texts = ["\n".join(pick.choice(["Common", " common\t", "rare", "", f"own {i}", "x"])
