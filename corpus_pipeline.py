@@ -22,8 +22,14 @@ def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    Without labelled documents there is no model, and letters alone decide.
+    """
+    model = language.train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

@@ -136,6 +136,14 @@ def test_first_document_keeps_shared_lines(spark):
             assert row.kept == "\n".join(x for x in text.split("\n") if first[x] == row.doc_id)
 
 
+def test_pipeline_keeps_prose_without_language_labels(spark, work_dir):
+    texts = [None, "", "12 34", prose(35), "é"]
+    found = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)],
+                                  "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, found, work_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4] and kept.columns == found.columns
+
+
 def test_pipeline_keeps_one_of_many_copies(spark, work_dir):
     rows = [(i, prose(33) + "\n" + prose(34), "en", "web", 0) for i in range(12)]
     found = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
