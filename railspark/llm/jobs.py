@@ -71,11 +71,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     entry = F.struct("start", kinds.alias("order"),
                      F.concat_ws(":", "kind", "start", "stop").alias("name"))
     base = F.col("kind").isin(list(secrets.STRONG))
-    per_doc = found.groupBy("doc_id").agg(
+    per_doc = found.groupBy("doc_id", "text_hash").agg(
         *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in secrets.STRONG),
         F.array_join(F.array_sort(F.collect_list(F.when(base, entry)))["name"], ",").alias("base"),
         F.array_join(F.array_sort(F.collect_list(entry))["name"], ",").alias("spans"))
-    return docs.select("doc_id").join(per_doc, "doc_id", "left").select(
+    return secrets.with_finds(docs.select("doc_id", "text"), per_doc).select(
         "doc_id", *(F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in secrets.STRONG),
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
         F.coalesce("spans", F.lit("")).alias("spans"))

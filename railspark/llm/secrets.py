@@ -53,20 +53,29 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.filter(found, lambda m: m["length"].isNotNull())).otherwise(none)
 
 
+def text_hash(text_col: str = "text") -> Column:
+    """Tells apart the texts of rows that have the same id or none."""
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return (``id_col``, kind, start, stop) for every secret found.
+    """Return (``id_col``, text_hash, kind, start, stop) for every secret found.
 
     Positions count characters from 0, ``stop`` is exclusive. Matches of one
     kind do not overlap; a weak find that overlaps a strong one is left out.
-    Ids must be distinct. Null and empty texts have no finds, an empty table
-    gives none. Other columns are not read.
+    Rows with the same id and text give their finds once; rows that share an id
+    but not the text, or have no id, are told apart by ``text_hash``. Null and
+    empty texts have no finds, an empty table gives none. Other columns are not
+    read.
     """
     text = F.coalesce(text_col, F.lit(""))
     matches = staged(
-        docs.select(F.col(id_col).alias("id"),
+        docs.select(F.col(id_col).alias("id"), text_hash(text_col).alias("text_hash"),
                     F.explode(F.concat(*(_matches(text, k) for k in KINDS))).alias("m"))
-        .select("id", "m.*"), "secret-matches")
-    so_far = Window.partitionBy("id", "kind").orderBy("i")
+        .select("id", "text_hash", "m.*"), "secret-matches")
+    # Dealt out by text once, for the repeated rows and for all windows below.
+    matches = matches.repartition("id", "text_hash").distinct()
+    so_far = Window.partitionBy("id", "text_hash", "kind").orderBy("i")
     least = F.element_at(F.array(*(F.lit(v[2]) for v in (STRONG | WEAK).values())), F.col("kind") + 1)
     part = F.element_at(F.array(*(F.lit(v[3]) for v in (STRONG | WEAK).values())), F.col("kind") + 1)
     finds = (matches.withColumn("stop", F.sum(F.col("gap") + F.col("length")).over(so_far))
@@ -74,7 +83,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .filter(F.col("counted") >= least)
              .withColumns({"part": part, "strong": F.col("kind") < len(STRONG)}))
 
-    order = Window.partitionBy("id").orderBy("start", "stop", "kind")
+    order = Window.partitionBy("id", "text_hash").orderBy("start", "stop", "kind")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     after = order.rowsBetween(1, Window.unboundedFollowing)
 
@@ -91,24 +100,32 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for name in ("identifier", "secret", "endpoint"))), lambda x: x))
     names = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     return (linked.filter("strong or linked")
-            .select(F.col("id").alias(id_col), names.alias("kind"), "start", "stop"))
+            .select(F.col("id").alias(id_col), "text_hash", names.alias("kind"), "start", "stop"))
+
+
+def with_finds(docs: DataFrame, found: DataFrame, id_col: str = "doc_id",
+               text_col: str = "text") -> DataFrame:
+    """Left join of ``docs`` with ``found``, which has one row per ``id_col`` and text_hash."""
+    keyed = found.withColumnsRenamed({id_col: "_id", "text_hash": "_hash"})
+    return docs.join(keyed, F.col(id_col).eqNullSafe(F.col("_id"))
+                     & (text_hash(text_col) == F.col("_hash")), "left").drop("_id", "_hash")
 
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[SECRET]", id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """Replace every found span in ``text_col`` by ``mark``; overlapping spans share one mark."""
-    order = Window.partitionBy(id_col).orderBy("start", "stop")
+    order = Window.partitionBy(id_col, "text_hash").orderBy("start", "stop")
     reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (secrets.withColumn("_new", F.coalesce(F.col("start") >= reach, F.lit(True)).cast("int"))
             .withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(id_col, "_run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")))
-    spans = runs.groupBy(id_col).agg(
+            .groupBy(id_col, "text_hash", "_run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")))
+    spans = runs.groupBy(id_col, "text_hash").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
     text, end = F.col(text_col), F.length(text_col).cast("bigint")
     kept = F.zip_with(
         F.concat(F.array(F.lit(0).cast("bigint")), F.col("_spans.stop")),
         F.concat(F.col("_spans.start"), F.array(end)),
         lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int")))
-    return (docs.join(spans, id_col, "left")
+    return (with_finds(docs, spans, id_col, text_col)
             .withColumn(text_col, F.when(F.col("_spans").isNull(), text)
                         .otherwise(F.array_join(kept, mark))).select(*docs.columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from railspark.llm import language, lines, near_copies, packing, passages, secrets, token_files, topk
+from railspark.llm import jobs, language, lines, near_copies, packing, passages, secrets, token_files, topk
 from railspark.llm.bpe import SPLIT_PATTERN, BytePairEncoder, decode_ids, encode_texts
 from railspark.llm.fingerprints import fingerprint, likeness
 from railspark.llm.suffixes import suffix_array
@@ -207,6 +207,22 @@ def test_secrets_and_redaction(spark):
     assert clean[0] == "[SECRET] and [SECRET]" and clean[2] == texts[2] and clean[3] is None
 
 
+def test_secrets_of_repeated_rows(spark, work_dir):
+    # Credentials made up for this test.
+    one, other = "token = abcdef1 and more", "so password: hunter22 it is"
+    rows = [(1, one), (1, one), (1, other), (None, one), (None, other), (2, "clean")]
+    found = spark.createDataFrame(rows, "doc_id bigint, text string")
+    spans = secrets.find_secrets(found)
+    assert {(r.doc_id, r.start, r.stop) for r in spans.collect()} == {
+        (1, 0, 15), (1, 3, 21), (None, 0, 15), (None, 3, 21)} and spans.count() == 4
+    clean = sorted(r.text for r in secrets.redact(found, spans).collect())
+    assert clean == ["[SECRET] and more"] * 3 + ["clean"] + ["so [SECRET] it is"] * 2
+    found.write.parquet(f"{work_dir}/documents.parquet")
+    counts = [(r.doc_id, r.n_assign, r.spans) for r in jobs.secret_scan(spark, work_dir).collect()]
+    assert sorted(counts, key=str) == sorted(
+        [(i, int(t != "clean"), {one: "assign:0:15", other: "assign:3:21"}.get(t, "")) for i, t in rows], key=str)
+
+
 def test_fingerprints_follow_shared_text(spark):
     a, b = prose(11, 400), prose(12, 400)
     row = spark.createDataFrame([(a, a, a[:len(a) // 2] + b[:len(b) // 2], b, None)],
