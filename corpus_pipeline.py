@@ -45,9 +45,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = near_copies.near_copy_groups(docs).filter("doc_id = group_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and all without an id."""
+    copies = (near_copies.near_copy_groups(docs).groupBy("doc_id")
+              .agg(F.max("group_id").alias("group_id")).filter("group_id < doc_id"))
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

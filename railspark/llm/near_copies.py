@@ -200,11 +200,13 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
 
     ``group_id`` is the smallest id among the documents reachable through
     pairs at least ``threshold`` alike. Null texts and texts without words stay
-    alone. Ids must be distinct; rows without one are left out. Other columns
-    are not read.
+    alone. Ids must be distinct; a row without one is a group of its own, with
+    a null ``group_id``. Other columns are not read.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"),
-                        F.coalesce(text_col, F.lit("")).alias("text")).filter("id is not null")
+    named = docs.select(F.col(id_col).cast("bigint").alias("id"),
+                        F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = named.filter("id is not null")
+    unnamed = named.filter("id is null").select(F.col("id").alias(id_col), F.col("id").alias("group_id"))
     sketched = staged(texts.mapInArrow(
         _sketches(words), "id bigint, content binary, sketch binary, bands array<bigint>, size bigint"),
         "near-sketches")
@@ -252,4 +254,5 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5,
     classes = (kept.select("content", "id").join(components.toDF("id", "component"), "id", "left")
                .select("content", F.coalesce("component", "id").alias("group_id")))
     return (sketched.select("id", "content").join(staged(classes, "near-classes"), "content", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("group_id", "id").alias("group_id")))
+            .select(F.col("id").alias(id_col), F.coalesce("group_id", "id").alias("group_id"))
+            .unionAll(unnamed))

@@ -162,6 +162,16 @@ def test_near_copies(spark):
     assert near_copies.near_copy_groups(found.limit(0)).count() == 0
 
 
+def test_rows_without_id_are_no_copies(spark, work_dir):
+    text = prose(15)
+    found = spark.createDataFrame([(None, text), (None, prose(16)), (3, text), (4, text)],
+                                  "doc_id bigint, text string")
+    groups = [(r.doc_id, r.group_id) for r in near_copies.near_copy_groups(found).collect()]
+    assert sorted(groups, key=str) == [(3, 3), (4, 3), (None, None), (None, None)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, found, work_dir).collect()
+    assert sorted((r.doc_id for r in kept), key=str) == [3, None, None]
+
+
 def test_no_alike_pair_is_ruled_out(spark):
     pick, base = random.Random(13), prose(14, 200).split()
 
