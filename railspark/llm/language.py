@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 from railspark.llm.tokens import in_parts
 from railspark.llm.words import CACHE_WORDS
 
-WORD = re.compile(r"[^\W\d_]+")
+# Longer runs of letters count as several words.
+WORD = re.compile(r"[^\W\d_]{1,40}")
 BUCKETS = 1 << 17
 UNKNOWN = "und"
 
 
 def features(word: str) -> list[int]:
     """Hashed affixes, letter trigrams and the word itself."""
-    framed = f"<{word[:40]}>"
+    framed = f"<{word}>"
     parts = [f"p{framed[:n]}" for n in (2, 3, 4)] + [f"s{framed[-n:]}" for n in (2, 3, 4)]
     parts += [framed[i:i + 3] for i in range(len(framed) - 2)] + ["w" + word]
     return [zlib.crc32(p.encode()) % BUCKETS for p in parts]

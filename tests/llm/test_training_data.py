@@ -273,6 +273,9 @@ def test_language_of_unseen_words():
         [(text(end), name) for name, end in endings.items() for _ in range(20)])
     assert [name for name, _ in model.predict([text(e) for e in endings.values()])] == sorted(endings)
     assert list(model.predict([None, "", "12 ²"])) == [("und", 0.0)] * 3
+    # A long run of letters is judged by all of it, not by its beginning.
+    run = text("la").replace(" ", "")[:40] + text("os").replace(" ", "")
+    assert next(model.predict([run]))[0] == "cc"
 
 
 def test_top_k_with_ties_and_odd_vectors(spark):
