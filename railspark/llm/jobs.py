@@ -7,6 +7,7 @@ return counts and digests by which two runs can be compared.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.llm import (
-    language, lines, near_copies, packing, passages, secrets, token_files, topk)
+    chat, language, lines, near_copies, packing, passages, runs, secrets, token_files, topk)
 from railspark.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from railspark.llm.common import staged, table
 from railspark.llm.tokens import TextTokenizer
@@ -160,3 +161,67 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every byte of a 200-byte passage that stands anywhere else."""
     return passages.remove_repeats(table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Write conversations as training text, read them back and digest each one.
+
+    A digest takes the texts of a conversation in order, so its parts meet in one
+    task, which holds one part at a time.
+    """
+    parts = staged(chat.format_conversations(turns), "conversations")
+    id_type = turns.schema["conv_id"].dataType.simpleString()
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, counts, rows, types = None, None, [], None
+
+        def close() -> None:
+            rows.append((key, counts[0], turns_hash.hexdigest(), counts[1], loss_hash.hexdigest(), counts[2]))
+
+        def batch_of_rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+        for batch in batches:
+            types = [batch.schema.field(0).type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            for conversation, text, spans in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                if counts is None or conversation != key:
+                    if counts:
+                        close()
+                    key, counts = conversation, [0, 0, 0]
+                    turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
+                text = text.as_py()
+                for role, said, _ in chat.parse(text):
+                    turns_hash.update(f"{role}\n{said}\n".encode())
+                    counts[0] += 1
+                for span in spans.as_py():
+                    learned = chat.unescape(text[span["start"]:span["stop"]])
+                    loss_hash.update(learned.encode())
+                    counts[1] += len(learned)
+                counts[2] += len(text)
+            if rows:
+                yield batch_of_rows()
+                rows = []
+        if counts:
+            close()
+            yield batch_of_rows()
+
+    return (parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+            .select("conv_id", "text", "loss_spans")
+            .mapInArrow(digest, f"conv_id {id_type}, n_turns bigint, turns_sha256 string, "
+                                "loss_chars bigint, loss_sha256 string, formatted_chars bigint"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Find the stretches of repeated words in every document and digest them."""
+    found = runs.repeated_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    line = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "longest.start",
+        (-F.col("longest.less")).alias("length"), "longest.period",
+        F.expr("-1000 * longest.less div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
