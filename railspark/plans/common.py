@@ -15,7 +15,7 @@ kept beside each job.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.db import RailDB, load_db, load_feed_lines, load_requests
@@ -101,3 +101,9 @@ def first_slot(db: RailDB, route):
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a writing job, below the shared folder."""
     return fresh_dir(ensure_shared_dir(spark), name)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: later steps start from the table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
