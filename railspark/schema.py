@@ -40,6 +40,10 @@ REQUEST = _struct(
     ("line_id", L), ("speed_limit", I), ("clock_time", TS),
 )
 
+CUSTOMER_SIGNUP = _struct(("signup_id", L), ("fname", S), ("lname", S), ("street", S), ("town", S),
+                          ("postal_code", S))
+SEAT_REQUEST = _struct(("request_id", L), ("issued_at", TS), ("customer_id", L), ("route_id", L),
+                       ("train_id", L), ("travel_date", T.DateType()))
 FEED_LINE = _struct(("drop_id", L), ("file", S), ("line_no", L), ("value", S))
 
 # Snapshot table name -> (attribute of RailDB, schema, primary key columns).

@@ -10,7 +10,8 @@ import duckdb
 
 VIEW_TABLES = ("rail_customer", "rail_station", "rail_train", "rail_line", "rail_line_station",
                "rail_route", "rail_route_station", "rail_schedule", "rail_reservation",
-               "rail_ticket", "booking_requests", "feed_lines")
+               "rail_ticket", "booking_requests", "feed_lines", "feed_redelivery",
+               "customer_signups", "seat_requests")
 
 
 def duck(data_dir: str):
