@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railspark.operators import network as N
+from railspark.operators import planning as P
+from railspark.operators import resilience as R
 from railspark.operators import search as S
-from railspark.plans.common import HUB_STATION, SEARCH_DAY, db_of, requests_of
+from railspark.plans.common import HUB_STATION, SEARCH_DAY, db_of, feed_of, requests_of
 from railspark.session import ensure_shared_dir
 
 
@@ -109,3 +111,36 @@ def trip_demand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per station pair and weekday, and the fewest rides that make the trip."""
     ensure_shared_dir(spark)
     return N.trip_demand_coverage(db_of(spark, data_dir), requests_of(spark, data_dir))
+
+
+def critical_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose closure splits the network, and the stations each would cut off."""
+    ensure_shared_dir(spark)
+    return R.critical_lines(db_of(spark, data_dir))
+
+
+def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes that pass nearly the same stations."""
+    ensure_shared_dir(spark)
+    return P.similar_routes(db_of(spark, data_dir))
+
+
+SIMILAR_ROUTES_SQL = """WITH
+s AS (SELECT route_id, list_sort(list(DISTINCT station_id)) AS st FROM rail_route_station GROUP BY route_id),
+p AS (SELECT min(route_id) AS id, st FROM s GROUP BY st),
+m AS (SELECT id, len(st) AS n, unnest(st) AS station_id FROM p),
+c AS (SELECT a.id AS a, b.id AS b, count(*) AS k, a.n + b.n - count(*) AS t
+      FROM m a JOIN m b ON a.station_id = b.station_id AND a.id < b.id GROUP BY a.id, b.id, a.n, b.n)
+SELECT a AS route_id_a, b AS route_id_b, k AS n_shared, t AS n_total FROM c WHERE k * 100 >= t * 80"""
+
+
+def fastest_line_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least travel time between all connected stations of every imported network."""
+    ensure_shared_dir(spark)
+    return P.fastest_line_paths(feed_of(spark, data_dir))
+
+
+def inspection_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Few stations per weekday at which inspectors can board every train."""
+    ensure_shared_dir(spark)
+    return P.inspection_stations(db_of(spark, data_dir))

@@ -325,28 +325,13 @@ def ingest_feed_stream(spark: SparkSession, feed: DataFrame, out_dir: str, check
 
 def ingested_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """(drop_id, table_name, n_rows) over everything the stream wrote, zeros included."""
-    out = out_dir.rstrip("/")
-    frames = {}
-    for name in P.PARSERS:
-        try:
-            frames[name] = spark.read.parquet(f"{out}/{name}")
-        except AnalysisException:
-            frames[name] = None
-    counts = None
-    drops = None
-    for name, df in frames.items():
-        if df is None:
-            continue
-        c = df.groupBy("drop_id").agg(F.count("*").alias("n_rows")).withColumn(
-            "table_name", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-        d = df.select("drop_id")
-        drops = d if drops is None else drops.unionByName(d)
-    try:
-        q = spark.read.parquet(f"{out}/quarantine").select("drop_id")
-        drops = q if drops is None else drops.unionByName(q)
-    except AnalysisException:
-        pass
+    out, key = out_dir.rstrip("/"), T.StructType([T.StructField("drop_id", T.LongType())])
+    tables = {name: read_batches(spark, f"{out}/{name}", key).select("drop_id") for name in P.PARSERS}
+    counts = reduce(DataFrame.unionAll, [
+        df.groupBy("drop_id").agg(F.count("*").alias("n_rows")).withColumn("table_name", F.lit(name))
+        for name, df in tables.items()])
+    drops = reduce(DataFrame.unionAll, tables.values(),
+                   read_batches(spark, f"{out}/quarantine", key).select("drop_id"))
     names = F.array(*[F.lit(n) for n in P.PARSERS])
     grid = drops.distinct().select("drop_id", F.explode(names).alias("table_name"))
     return (grid.join(counts, ["drop_id", "table_name"], "left")
