@@ -91,7 +91,7 @@ def inspection_stations(db: RailDB) -> DataFrame:
     while not open_trains.isEmpty():
         counts = open_trains.groupBy(*place).agg(F.count("*").alias("n"))
         rated = open_trains.join(counts, place).withColumn(
-            "rank", F.struct((-F.col("n")).alias("less"), F.col("station_id").alias("id"))).checkpoint()
+            "rank", F.struct((-F.col("n")).alias("less"), F.col("station_id").alias("id")))
         best = rated.groupBy(*train).agg(F.min("rank").alias("best"))
         taken = (rated.join(best, train).groupBy(*place)
                  .agg(F.bool_and(F.col("rank") == F.col("best")).alias("preferred"))

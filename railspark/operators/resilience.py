@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.db import RailDB
 from railspark.operators.components import connected_components
-from railspark.operators.network import network_components
 
 
-def _search_tree(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """(node, path): the nodes on a shortest way from the root to each node, both included.
+def _search_tree(edges: DataFrame) -> DataFrame:
+    """(node, path): lines and stations with a shortest way from the smallest station they can reach.
 
-    ``links`` holds both directions of every link in ``node`` and ``other``. One
-    round per step of the longest path; of several parents the smallest counts.
+    A path holds both ends. Every station starts as its own root; in each round a line
+    takes over the best path of its stations and a station that of its lines, until the
+    smallest root has reached everything: one round per change of line.
     """
-    frontier = roots.select("node", F.array("node").alias("path")).checkpoint()
-    reached = frontier
-    while not frontier.isEmpty():
-        parent = F.min(F.struct("node", "path")).getField("path")
-        frontier = (frontier.join(links, "node").groupBy("other").agg(parent.alias("path"))
-                    .select(F.col("other").alias("node"), F.concat("path", F.array("other")).alias("path"))
-                    .join(reached, "node", "left_anti").checkpoint())
-        reached = reached.unionAll(frontier)
-    return reached
+    def best(of: str) -> Column:
+        return F.min(F.struct(F.get("path", F.lit(0)), F.size("path"), of, "path")).getField("path").alias("path")
+
+    def lines_of(stations: DataFrame) -> DataFrame:
+        return (stations.join(edges, "station").groupBy("line").agg(best("station"))
+                .select("line", F.concat("path", F.array("line")).alias("path")))
+
+    own = edges.select("station", F.array("station").alias("path")).distinct()
+    stations, seen = own, None
+    while True:
+        onward = lines_of(stations).join(edges, "line").select(
+            "station", "line", F.concat("path", F.array("station")).alias("path"))
+        stations = (own.select("station", F.lit(None).cast("bigint").alias("line"), "path").unionAll(onward)
+                    .groupBy("station").agg(best("line")).checkpoint())
+        now = stations.agg(F.sum(F.xxhash64("station", "path").cast("decimal(20,0)"))).first()
+        if now == seen:
+            return stations.unionAll(lines_of(stations)).toDF("node", "path").checkpoint()
+        seen = now
 
 
 def critical_lines(db: RailDB) -> DataFrame:
@@ -42,11 +51,7 @@ def critical_lines(db: RailDB) -> DataFrame:
     # One number line for both: even numbers are stations, odd ones lines.
     edges = db.line_station.select((F.col("line_id") * 2 + 1).alias("line"),
                                    (F.col("station_id") * 2).alias("station")).distinct().checkpoint()
-    links = edges.select(F.col("line").alias("node"), F.col("station").alias("other")).unionAll(
-        edges.select("station", "line"))
-    roots = network_components(db).filter("station_id = component_id").select(
-        (F.col("station_id") * 2).alias("node"))
-    tree = _search_tree(links, roots).checkpoint()
+    tree = _search_tree(edges)
 
     paths = (edges.join(tree.select(F.col("node").alias("line"), F.col("path").alias("a")), "line")
              .join(tree.select(F.col("node").alias("station"), F.col("path").alias("b")), "station"))
@@ -56,7 +61,7 @@ def critical_lines(db: RailDB) -> DataFrame:
     shared = F.size(F.filter("a", lambda x, i: F.get("b", i) == x))
     outside = paths.filter(~in_tree).select("a", "b", shared.alias("shared"))
 
-    def tied(path: str):
+    def tied(path: str) -> Column:
         """Every line below the meeting point with the branch that the path takes from it."""
         steps = F.transform(path, lambda x, i: F.struct(
             x.alias("line"), F.get(path, i + 1).alias("branch"), i.alias("at")))
