@@ -171,7 +171,9 @@ def encode_texts(docs: DataFrame, encoder: BytePairEncoder, id_col: str = "doc_i
     def encode(texts: pd.Series) -> pd.Series:
         return texts.map(shared.value.encode)
 
-    return docs.select(id_col, encode(F.coalesce(text_col, F.lit(""))).alias("token_ids"))
+    # Spark repeats a function for every later use of its result unless told that results may differ.
+    once = encode.asNondeterministic()
+    return docs.select(id_col, once(F.coalesce(text_col, F.lit(""))).alias("token_ids"))
 
 
 def decode_ids(tokens: DataFrame, encoder: BytePairEncoder) -> DataFrame:
