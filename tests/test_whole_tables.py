@@ -10,8 +10,8 @@ from railspark.operators.answers import answer_direct_trip_requests
 from railspark.operators.components import connected_components
 from railspark.plans import streams
 from railspark.plans.common import db_of
-from railspark.plans.ingest import imported_table, ingest_drops
-from railspark.schema import REQUEST, TABLES
+from railspark.plans.ingest import imported_table, ingest_drops, ingest_feed_drops
+from railspark.schema import FEED_LINE, REQUEST, TABLES
 from railspark.session import build_session, shared_dir
 from railspark.sources.feed import conform_delimited_lines, quarantine_feed_rejects
 from railspark.streaming import jobs
@@ -76,3 +76,12 @@ def test_session_keeps_given_settings(spark):
     assert shared_dir(spark)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     assert build_session(master=None).conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_an_empty_feed_imports_no_rows(spark, work_dir):
+    empty = spark.createDataFrame([], FEED_LINE)
+    empty.write.parquet(f"{work_dir}/feed_lines.parquet")
+    assert ingest_feed_drops(spark, work_dir).count() == 0
+    assert streams.ingest_feed_stream(spark, work_dir).count() == 0
+    ingest_drops(spark, empty, f"{work_dir}/out")
+    assert imported_table(spark, f"{work_dir}/out", "rail_route").count() == 0
