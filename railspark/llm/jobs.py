@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.llm import (
@@ -66,20 +66,16 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the secrets of every document."""
-    docs = table(spark, data_dir, "documents")
-    found = secrets.find_secrets(docs)
-    kinds = F.array_position(F.array(*map(F.lit, secrets.KINDS)), F.col("kind"))
-    entry = F.struct("start", kinds.alias("order"),
-                     F.concat_ws(":", "kind", "start", "stop").alias("name"))
-    base = F.col("kind").isin(list(secrets.STRONG))
-    per_doc = found.groupBy("doc_id", "text_hash").agg(
-        *(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in secrets.STRONG),
-        F.array_join(F.array_sort(F.collect_list(F.when(base, entry)))["name"], ",").alias("base"),
-        F.array_join(F.array_sort(F.collect_list(entry))["name"], ",").alias("spans"))
-    return secrets.with_finds(docs.select("doc_id", "text"), per_doc).select(
-        "doc_id", *(F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in secrets.STRONG),
-        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
-        F.coalesce("spans", F.lit("")).alias("spans"))
+    def listed(finds: Column) -> Column:
+        return F.array_join(F.transform(finds, lambda f: F.concat_ws(":", f["kind"], f["start"], f["stop"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda f: f["kind"].isin(*kinds))
+
+    text = F.coalesce("text", F.lit(""))
+    return table(spark, data_dir, "documents").select("doc_id", secrets.secrets_in(text).alias("found")).select(
+        "doc_id", *(F.size(of_kinds(k)).cast("bigint").alias(f"n_{k}") for k in secrets.STRONG),
+        F.sha2(listed(of_kinds(*secrets.STRONG)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
 def token_pieces(docs: DataFrame, tokenizer: TextTokenizer, capacity: int, end_id: int) -> DataFrame:

@@ -177,7 +177,8 @@ def drop_shared_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id
         return keeps.map(lambda k: 0 if k is None else int(
             np.unpackbits(~np.frombuffer(zlib.decompress(k), np.uint8)).sum()))
 
-    joined = docs.join(bitmaps.select(id_col, F.col("keep").alias("_keep")), id_col, "left")
+    # Bitmaps grow with the documents, so they are never broadcast.
+    joined = docs.join(bitmaps.select(id_col, F.col("keep").alias("_keep")).hint("merge"), id_col, "left")
     text = F.coalesce(text_col, F.lit(""))
     return (joined.withColumn("n_lines", (F.length(text)
                                           - F.length(F.replace(text, F.lit("\n"), F.lit("")))

@@ -213,10 +213,45 @@ def test_secrets_and_redaction(spark):
         0: [("access", key), ("assign", "token = abcdef1")],
         1: [("account", "user: ann"), ("address", "https://host.example/x"), ("mixed", mixed)],
         5: [("hex", "f" * 30)]}
-    clean = {r.doc_id: r.text for r in secrets.redact(found, spans).collect()}
+    clean = {r.doc_id: r.text for r in secrets.redact(found).collect()}
     assert clean[0] == "[SECRET] and [SECRET]" and clean[2] == texts[2] and clean[3] is None
 
 
+def plain_secrets(text: str) -> list[tuple[int, int, str]]:
+    """Secrets of a text, every find compared with every other one."""
+    kinds, finds = secrets.STRONG | secrets.WEAK, []
+    for kind, (pattern, group, least, _) in kinds.items():
+        finds += [(*m.span(), kind) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+
+    def near(f, g, distance):
+        return f is not g and g[1] > f[0] - distance and g[0] < f[1] + distance
+
+    finds = [f for f in finds if f[2] in secrets.STRONG or not any(
+        g[2] in secrets.STRONG and near(f, g, 0) for g in finds)]
+    return sorted((f for f in finds if f[2] in secrets.STRONG or all(
+        kinds[f[2]][3] == part or any(kinds[g[2]][3] == part and near(f, g, secrets.SCOPE) for g in finds)
+        for part in secrets.PARTS)), key=lambda f: (f[0], f[1], secrets.KINDS.index(f[2])))
+
+
+def test_secrets_equal_every_pair_compared(spark):
+    # Credentials made up for this test; the last texts hold hundreds of them.
+    parts = ["token=abcdef1", "secret: 'x9'", "AKIA" + "Q7" * 9, "0123456789abcdef" * 2, "user=ann", "api_key: Zk3Zk3Zk3Zk3Zk3Zk3",
+             "https://host.example/token=abcdef12", "10.0.0.7", "Zk3" * 8, "clean words here", "é" * 150, "\n" * 90]
+    pick = random.Random(6)
+    texts = [" ".join(pick.choices(parts, k=pick.choice([2, 5, 9]))) for _ in range(300)]
+    texts += ["", "token", *(" ".join(pick.choices(parts, k=n)) for n in (127, 128, 129, 900))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in rows.select("doc_id", secrets.secrets_in(F.col("text")).alias("found"),
+                           secrets.redacted(F.col("text"), "*").alias("clean")).collect():
+        text, reach, clean = texts[row.doc_id], 0, ""
+        want = plain_secrets(text)
+        assert [tuple(f) for f in row.found] == want
+        for start, stop, _ in want:
+            clean += text[reach:start] + "*" if start >= reach else ""
+            reach = max(reach, stop)
+        assert row.clean == clean + text[reach:]
+
+
 def test_secrets_of_repeated_rows(spark, work_dir):
     # Credentials made up for this test.
     one, other = "token = abcdef1 and more", "so password: hunter22 it is"
@@ -225,7 +260,7 @@ def test_secrets_of_repeated_rows(spark, work_dir):
     spans = secrets.find_secrets(found)
     assert {(r.doc_id, r.start, r.stop) for r in spans.collect()} == {
         (1, 0, 15), (1, 3, 21), (None, 0, 15), (None, 3, 21)} and spans.count() == 4
-    clean = sorted(r.text for r in secrets.redact(found, spans).collect())
+    clean = sorted(r.text for r in secrets.redact(found).collect())
     assert clean == ["[SECRET] and more"] * 3 + ["clean"] + ["so [SECRET] it is"] * 2
     found.write.parquet(f"{work_dir}/documents.parquet")
     counts = [(r.doc_id, r.n_assign, r.spans) for r in jobs.secret_scan(spark, work_dir).collect()]
