@@ -53,8 +53,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
-    redacted = secrets.redact(docs, secrets.find_secrets(docs))
-    return _with_text(redacted, F.col("text"), docs.columns)
+    return _with_text(docs, secrets.redacted(F.col("text")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
