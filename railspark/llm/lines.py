@@ -180,10 +180,10 @@ def drop_shared_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id
     # Bitmaps grow with the documents, so they are never broadcast.
     joined = docs.join(bitmaps.select(id_col, F.col("keep").alias("_keep")).hint("merge"), id_col, "left")
     text = F.coalesce(text_col, F.lit(""))
-    return (joined.withColumn("n_lines", (F.length(text)
-                                          - F.length(F.replace(text, F.lit("\n"), F.lit("")))
-                                          + 1).cast("bigint"))
-            .withColumn("n_dropped", dropped("_keep"))
-            .withColumn("kept", F.when(F.col("_keep").isNull(), text)
-                        .otherwise(kept(F.when(F.col("_keep").isNotNull(), text), "_keep")))
-            .drop("_keep"))
+    # In one step, so that filters on either column do not repeat the functions in further workers.
+    return joined.withColumns({
+        "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("bigint"),
+        "n_dropped": dropped.asNondeterministic()("_keep"),
+        "kept": F.when(F.col("_keep").isNull(), text).otherwise(
+            kept.asNondeterministic()(F.when(F.col("_keep").isNotNull(), text), "_keep")),
+    }).drop("_keep")

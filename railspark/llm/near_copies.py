@@ -115,9 +115,11 @@ def _linked(pairs: DataFrame, kept: DataFrame, docs: DataFrame, size: int,
             threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose documents are at least ``threshold`` alike."""
     sketch = kept.select("id", "sketch")
+    # Otherwise the filter on the estimate would repeat it, in workers of its own.
+    estimate = _estimate.asNondeterministic()
     judged = staged(
         pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-        .select("a", "b", _estimate("sketch_a", "sketch_b").alias("likely"))
+        .select("a", "b", estimate("sketch_a", "sketch_b").alias("likely"))
         .filter(F.col("likely") > threshold - DOUBT_BELOW), "near-pairs")
     clear = F.col("likely") >= threshold + DOUBT_ABOVE
     doubtful = judged.filter(~clear).select("a", "b")

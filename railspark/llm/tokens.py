@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -11,6 +12,9 @@ from tokenizers import Tokenizer
 
 from railspark.llm.words import CACHE_WORDS, cut_words
 
+# Spark's tasks use all cores already; more threads only cost memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 
 class TextTokenizer:
     """Packed little-endian ids of a text, by a vocabulary in ``tokenizers`` JSON.
