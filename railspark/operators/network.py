@@ -124,35 +124,56 @@ def trip_demand_coverage(db: RailDB, requests: DataFrame) -> DataFrame:
     ``n_searches`` counts the logged calls of both trip searches; those with a
     null argument are left out. ``n_routes`` counts rides as
     :func:`min_transfer_counts` does: 0 for a station to itself, null when no
-    sequence of rides connects the two. All searched origins are explored
-    together, one ride per round; an origin leaves once all its trips are found.
+    sequence of rides connects the two.
     """
     trip = ["station_id", "dest_station_id", "day"]
     demand = _checkpoint(of_kind(requests, "single_route_trip", "combination_route_trip")
                          .dropna(subset=trip).groupBy(*trip).agg(F.count("*").alias("n_searches")))
-    open_trips = demand.filter("station_id <> dest_station_id").select(
-        "day", F.col("station_id").alias("origin"), F.col("dest_station_id").alias("station_id"))
+    ends = [F.least(*trip[:2]).alias("a"), F.greatest(*trip[:2]).alias("b")]
     days = db.schedule.select("route_id", "day").join(
         demand.select("day").distinct(), "day").distinct()
-    usable = _checkpoint(db.route_station.select("route_id", "station_id").distinct()
-                         .join(days, "route_id"))
-    place = ["day", "origin", "station_id"]
-    frontier = open_trips.select("day", "origin", F.col("origin").alias("station_id")).distinct()
-    reached, found = frontier, frontier.filter("false").withColumn("n_routes", F.lit(0))
-    for k in itertools.count(1):
-        rides = frontier.join(usable, ["day", "station_id"]).select("day", "origin", "route_id").distinct()
-        frontier = _checkpoint(rides.join(usable, ["day", "route_id"]).select(*place).distinct()
-                               .join(reached, place, "left_anti"))
-        found = found.unionByName(
-            open_trips.join(frontier, place, "left_semi").withColumn("n_routes", F.lit(k)))
-        open_trips = _checkpoint(open_trips.join(frontier, place, "left_anti"))
-        reached = reached.unionByName(frontier)
-        frontier = frontier.join(open_trips.select("day", "origin").distinct(), ["day", "origin"],
-                                 "left_semi")
-        if frontier.isEmpty():
-            break
-    fewest = found.select("day", F.col("origin").alias("station_id"),
-                          F.col("station_id").alias("dest_station_id"), "n_routes")
+    usable = db.route_station.select("route_id", "station_id").distinct().join(days, "route_id")
+    fewest = _fewest_rides(demand.filter("station_id <> dest_station_id").select("day", *ends).distinct(),
+                           _checkpoint(usable))
     same = F.col("station_id") == F.col("dest_station_id")
-    return demand.join(fewest, trip, "left").select(
+    return demand.select("*", *ends).join(fewest, ["day", "a", "b"], "left").select(
         *trip, "n_searches", F.when(same, 0).otherwise(F.col("n_routes")).alias("n_routes"))
+
+
+def _fewest_rides(trips: DataFrame, usable: DataFrame) -> DataFrame:
+    """(day, a, b, n_routes) of all ``trips`` (day, a, b) that rides can make.
+
+    Each round takes one step from both ends of every open trip, by turns from
+    stations to their routes and back. Ends first meet after as many steps as the
+    trip needs rides, so each explores only half of the way. A step leads back to
+    the places of the round before or on to new ones, so no older ones are kept.
+    """
+    # Trips between parts that no ride connects would explore both parts to the end.
+    stop = F.struct("day", "station_id")
+    first = usable.groupBy("day", "route_id").agg(F.min("station_id").alias("first"))
+    parts = connected_components(
+        usable.join(first, ["day", "route_id"]).select(stop.alias("a"), F.struct(
+            "day", F.col("first").alias("station_id")).alias("b")))
+    part = parts.select("node.day", F.col("node.station_id").alias("end"), "component")
+    open_trips = _checkpoint(
+        trips.join(part.toDF("day", "a", "part"), ["day", "a"])
+        .join(part.toDF("day", "b", "part"), ["day", "b", "part"]).select("day", "a", "b"))
+    found = open_trips.filter("false").withColumn("n_routes", F.lit(0))
+    places = open_trips.select(
+        "day", F.explode(F.array("a", "b")).alias("end")).distinct().withColumn("place", F.col("end"))
+    before, here, there = places.filter("false"), "station_id", "route_id"
+    for rides in itertools.count(1):
+        if open_trips.isEmpty():
+            return found
+        open_ends = open_trips.select("day", F.explode(F.array("a", "b")).alias("end")).distinct()
+        steps = usable.select("day", F.col(here).alias("place"), F.col(there).alias("next"))
+        reached = _checkpoint(
+            places.join(open_ends, ["day", "end"], "left_semi").join(steps, ["day", "place"])
+            .select("day", "end", F.col("next").alias("place")).distinct()
+            .join(before, ["day", "end", "place"], "left_anti"))
+        met = _checkpoint(open_trips.join(reached.toDF("day", "a", "place"), ["day", "a"])
+                          .join(reached.toDF("day", "b", "place"), ["day", "b", "place"], "left_semi")
+                          .select("day", "a", "b").distinct())
+        found = found.unionByName(met.withColumn("n_routes", F.lit(rides)))
+        open_trips = _checkpoint(open_trips.join(met, ["day", "a", "b"], "left_anti"))
+        places, before, here, there = reached, places, there, here
