@@ -1,12 +1,14 @@
-"""Questions of network planning: routes alike, travel times, places for inspectors."""
+"""Questions of network planning: routes alike, travel times, timetables, places for inspectors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.db import RailDB
-from railspark.sources.feed import check_lines, parse_line_stations, parse_rail_lines
+from railspark.sources.feed import (
+    check_lines, parse_line_stations, parse_rail_lines, parse_route_stations, parse_schedule_lines,
+    parse_station_lines, parse_train_lines)
 
 SIMILAR_PCT = 80
 
@@ -41,6 +43,16 @@ def similar_routes(db: RailDB, percent: int = SIMILAR_PCT) -> DataFrame:
                     total.cast("bigint").alias("n_total")).distinct())
 
 
+def _hops(checked: DataFrame) -> DataFrame:
+    """Neighbours in rail-line records, as listed: (drop_id, a, b, distance, speed_limit)."""
+    record = ["drop_id", "line_no"]
+    stations = parse_line_stations(checked).select(*record, "seq", "station_id", "distance")
+    before = stations.select(*record, (F.col("seq") + 1).alias("seq"), F.col("station_id").alias("a"))
+    return (stations.join(before, [*record, "seq"])
+            .join(parse_rail_lines(checked).select(*record, "speed_limit"), record)
+            .select("drop_id", "a", F.col("station_id").alias("b"), "distance", "speed_limit"))
+
+
 def fastest_line_paths(feed: DataFrame) -> DataFrame:
     """Least travel time between all connected stations of each drop's own network.
 
@@ -50,13 +62,9 @@ def fastest_line_paths(feed: DataFrame) -> DataFrame:
     best ways found so far with each other, so their length in hops doubles.
     """
     checked = check_lines(feed)
-    record = ["drop_id", "line_no"]
-    stations = parse_line_stations(checked).select(*record, "seq", "station_id", "distance")
-    before = stations.select(*record, (F.col("seq") + 1).alias("seq"), F.col("station_id").alias("a"))
     minutes = 60 * F.col("distance") / F.col("speed_limit")
-    hops = (stations.join(before, [*record, "seq"])
-            .join(parse_rail_lines(checked).filter("speed_limit > 0").select(*record, "speed_limit"), record)
-            .select("drop_id", "a", F.col("station_id").alias("b"), minutes.alias("minutes")).filter("a <> b"))
+    hops = (_hops(checked).filter("speed_limit > 0 and a <> b")
+            .select("drop_id", "a", "b", minutes.alias("minutes")))
     pair = ["drop_id", "a", "b"]
     ways = (hops.unionAll(hops.select("drop_id", "b", "a", "minutes"))
             .groupBy(*pair).agg(F.min("minutes").alias("minutes"), F.lit(True).alias("better")).checkpoint())
@@ -75,6 +83,56 @@ def fastest_line_paths(feed: DataFrame) -> DataFrame:
                                        F.col("b").alias("to_station_id"), "minutes")
 
 
+def station_timetable(feed: DataFrame) -> DataFrame:
+    """When each weekly departure reaches every station of its route, within each drop.
+
+    Returns (drop_id, route_id, day, time_s, train_id, station_id, arrival_s), in seconds
+    after midnight of ``day``. A train goes from station to station of its route by the
+    fastest hop between neighbours of a rail-line record, at the lower of its own top speed
+    and the record's limit, and waits for the station's delay (minutes) where the route
+    stops, except at its first station. ``arrival_s`` is null from the first station on that
+    no hop leads to or whose travel needs an unknown value. Of train, station and route
+    records with one id, the first in the drop counts.
+    """
+    checked = check_lines(feed)
+
+    def first_records(parsed: DataFrame, value: str, name: str) -> DataFrame:
+        return parsed.groupBy("drop_id", F.col("id").alias(name)).agg(
+            F.min_by(value, "line_no").alias(value))
+
+    route, pair = ["drop_id", "route_id"], ["drop_id", "a", "b"]
+    stations = parse_route_stations(checked)
+    first_route = stations.groupBy(*route).agg(F.min("line_no").alias("line_no"))
+    wait = F.when(F.col("stops") & (F.col("seq") > 0), 60 * F.col("stop_delay")).otherwise(0)
+    on_way = Window.partitionBy(*route).orderBy("seq")
+    legs = (stations.join(first_route, [*route, "line_no"])
+            .join(first_records(parse_station_lines(checked), "stop_delay", "station_id"),
+                  ["drop_id", "station_id"], "left")
+            .select(*route, "seq", F.lag("station_id").over(on_way).alias("a"),
+                    F.col("station_id").alias("b"), F.lag(wait).over(on_way).alias("wait")))
+    # One entry per different speed limit between two stations: few, however many records name them.
+    hops = _hops(checked)
+    hops = (hops.unionAll(hops.select("drop_id", "b", "a", "distance", "speed_limit"))
+            .groupBy(*pair, "speed_limit").agg(F.min("distance").alias("distance"))
+            .groupBy(*pair).agg(F.collect_list(F.struct("distance", "speed_limit")).alias("hops")))
+    departures = parse_schedule_lines(checked).select(*route, "day", "time_s", "train_id").distinct()
+    fastest = F.array_min(F.transform("hops", lambda h: F.try_divide(
+        3600.0 * h["distance"], F.least(h["speed_limit"], "top_speed"))))
+    taken = F.when(F.col("seq") == 0, 0.0).when(F.col("top_speed").isNotNull(), F.col("wait") + fastest)
+    # Trains that run a route several times a week need as long each time.
+    so_far = Window.partitionBy(*route, "train_id").orderBy("seq")
+    travel = (departures.select(*route, "train_id").distinct()
+              .join(first_records(parse_train_lines(checked), "top_speed", "train_id"),
+                    ["drop_id", "train_id"], "left")
+              .join(legs, route).join(hops, pair, "left").withColumn("taken", taken)
+              .select(*route, "train_id", F.col("b").alias("station_id"),
+                      F.when(F.count_if(F.col("taken").isNull()).over(so_far) == 0,
+                             F.sum("taken").over(so_far)).alias("travel_s")))
+    return departures.join(travel, [*route, "train_id"]).select(
+        *route, "day", "time_s", "train_id", "station_id",
+        (F.col("time_s") + F.col("travel_s")).alias("arrival_s"))
+
+
 def inspection_stations(db: RailDB) -> DataFrame:
     """Few stations per weekday at which every train that stops anywhere can be boarded.
 

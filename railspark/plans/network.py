@@ -140,6 +140,11 @@ def fastest_line_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.fastest_line_paths(feed_of(spark, data_dir))
 
 
+def station_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each imported weekly departure reaches every station of its route."""
+    return P.station_timetable(feed_of(spark, data_dir))
+
+
 def inspection_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Few stations per weekday at which inspectors can board every train."""
     ensure_shared_dir(spark)

@@ -9,10 +9,12 @@ from collections import defaultdict
 import pytest
 
 from railspark.db import load_db, load_feed_lines
-from railspark.operators.planning import fastest_line_paths, inspection_stations, similar_routes
+from railspark.operators.planning import fastest_line_paths, inspection_stations, similar_routes, station_timetable
 from railspark.operators.resilience import critical_lines
 from railspark.schema import FEED_LINE, TABLES
-from railspark.sources.feed import parse_line_stations, parse_rail_lines
+from railspark.sources.feed import (
+    parse_line_stations, parse_rail_lines, parse_route_stations, parse_schedule_lines, parse_station_lines,
+    parse_train_lines)
 from tests.conftest import data_dir, handmade_rows, make_db
 
 
@@ -119,3 +121,60 @@ def test_similar_routes_by_hand(spark):
     assert {tuple(r) for r in similar_routes(db).collect()} == {(1, 3, 8, 10), (1, 4, 9, 10)}
     empty = make_db(spark, {name: [] for name in TABLES})
     assert similar_routes(empty).count() == inspection_stations(empty).count() == critical_lines(empty).count() == 0
+
+
+def plain_timetable(feed) -> dict:
+    """Follow every departure from station to station."""
+    def listed(parsed):
+        return sorted(parsed.collect(), key=lambda r: (r.drop_id, r.line_no))
+
+    delays, speeds, routes, hops = {}, {}, {}, defaultdict(list)
+    for r in listed(parse_station_lines(feed)):
+        delays.setdefault((r.drop_id, r.id), r.stop_delay)
+    for r in listed(parse_train_lines(feed)):
+        speeds.setdefault((r.drop_id, r.id), r.top_speed)
+    for r in sorted(parse_route_stations(feed).collect(), key=lambda r: (r.drop_id, r.line_no, r.seq)):
+        line_no, way = routes.setdefault((r.drop_id, r.route_id), (r.line_no, []))
+        if line_no == r.line_no:
+            way.append((r.station_id, r.stops))
+    limits, last = {(r.drop_id, r.line_no): r.speed_limit for r in parse_rail_lines(feed).collect()}, None
+    for r in sorted(parse_line_stations(feed).collect(), key=lambda r: (r.drop_id, r.line_no, r.seq)):
+        if r.seq and r.distance is not None:
+            for ends in {(last, r.station_id), (r.station_id, last)}:
+                hops[r.drop_id, *ends].append((r.distance, limits[r.drop_id, r.line_no]))
+        last = r.station_id
+    want = {}
+    for r in parse_schedule_lines(feed).collect():
+        at, wait, before = float(r.time_s), 0, None
+        for station, stops in routes.get((r.drop_id, r.route_id), (0, []))[1]:
+            if before is not None:
+                top = speeds.get((r.drop_id, r.train_id))
+                times = [3600 * km / min(limit, top) for km, limit in hops[r.drop_id, before, station]
+                         if top and limit]
+                at = at + wait + min(times) if times and None not in (at, wait) else None
+                wait = 0 if not stops else None if delays.get((r.drop_id, station)) is None else (
+                    60 * delays[r.drop_id, station])
+            before = station
+            want[r.drop_id, r.route_id, r.day, r.time_s, r.train_id, station] = at
+    return want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_timetable_equals_following_each_train(spark, scale):
+    # Made-up records: parallel hops, a hop missing, a train too slow for the limit, standing still or unknown.
+    made = [(-9, file, i, v) for file, values in {
+        "RailLines.txt": ["Line ID: 1 Speed Limit: 60 Stations: 1, 2, 3 Distances: 0, 10, 10",
+                          "Line ID: 2 Speed Limit: 120 Stations: 3, 2 Distances: 0, 15",
+                          "Line ID: 3 Speed Limit: 0 Stations: 3, 4 Distances: 0, 1"],
+        "Routes.txt": ["Route: 1 Stations: 1, 2, 3, 4, 1 Stops: 1, 2, 3", "Route: 1 Stations: 3, 2 Stops: 3",
+                       "Route: 2 Stations: 3, 2, 1 Stops: 2"],
+        "Trains.txt": ["1;A;x;10;100;1", "2;B;x;10;0;1", "1;A;x;10;10;1"],
+        "Stations.txt": [f"{i};S;05:00;23:00;{i};a;b;c" for i in (1, 2, 3)],
+        "RouteSched.txt": ["1;1;8:00;1", "1;1;8:00;1", "1;2;23:59;2", "2;3;6:30;1", "2;3;6:30;9", "7;1;8:00;1"],
+    }.items() for i, v in enumerate(values)]
+    feed = load_feed_lines(spark, data_dir(scale)).unionByName(spark.createDataFrame(made, FEED_LINE))
+    got = [tuple(r) for r in station_timetable(feed).collect()]
+    want = plain_timetable(feed)
+    assert len(got) == len(want) and {r[:6] for r in got} == set(want)
+    assert all(r[6] == pytest.approx(want[r[:6]]) for r in got)
+    assert len({r[6] for r in got if r[0] == -9}) > 5
