@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railspark.llm import (
     chat, language, lines, near_copies, packing, passages, runs, secrets, token_files, topk)
@@ -81,7 +82,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_pieces(docs: DataFrame, tokenizer: TextTokenizer, capacity: int, end_id: int) -> DataFrame:
     """Cut every document's ids, closed by ``end_id``, into pieces of at most ``capacity``.
 
-    ``token_ids`` holds a piece's ids as packed little-endian 32-bit integers.
+    ``token_ids`` holds a piece's ids as packed little-endian 32-bit integers. The
+    pieces are numbered for :func:`packing.place`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
@@ -111,8 +113,9 @@ def token_pieces(docs: DataFrame, tokenizer: TextTokenizer, capacity: int, end_i
             if rows:
                 yield part(rows)
 
+    pieces = StructType.fromDDL(f"doc_id {id_type}, piece int, start bigint, length bigint, token_ids binary")
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {id_type}, piece int, start bigint, length bigint, token_ids binary")
+        lambda batches: packing.number(cut(batches), capacity), packing.numbered_type(pieces))
 
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -122,7 +125,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """
     tokenizer = TextTokenizer.from_file(_tokenizer_file("byte_bpe_50k.json"))
     pieces = staged(token_pieces(docs, tokenizer, capacity, END_ID), "pieces")
-    return packing.pack(pieces, ["doc_id", "piece"], capacity)
+    return packing.place(pieces, capacity)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from railspark.llm import jobs, language, lines, near_copies, packing, passages, secrets, token_files, topk
 from railspark.llm.bpe import SPLIT_PATTERN, BytePairEncoder, decode_ids, encode_texts
-from railspark.llm.fingerprints import fingerprint, likeness
+from railspark.llm.fingerprints import INNER, RUN, fingerprint, likeness
 from railspark.llm.suffixes import suffix_array
 from railspark.llm.tokens import TextTokenizer
 
@@ -71,7 +72,7 @@ def test_packing_fills_sequences_without_gaps(spark):
     lengths = [pick.choice([1, 7, 30, 30, 30, 64, pick.randint(1, 64)]) for _ in range(500)]
     pieces = spark.createDataFrame(list(enumerate(lengths)), "id bigint, length bigint")
     sequences: dict[int, list] = {}
-    for row in packing.pack(pieces, ["id"], 64).collect():
+    for row in packing.pack(pieces, 64).collect():
         sequences.setdefault(row.sequence_id, []).append((row.offset, row.length))
     assert sum(map(len, sequences.values())) == 500
     for found in sequences.values():
@@ -84,7 +85,9 @@ def test_packing_fills_sequences_without_gaps(spark):
             gaps.remove(min(fits))
         gaps.append((min(fits) if fits else 64) - length)
     assert len(sequences) <= len(gaps)
-    assert packing.pack(pieces.limit(0), ["id"], 64).count() == 0
+    assert packing.pack(pieces.limit(0), 64).count() == 0
+    named = pieces.withColumns({"offset": F.lit("x"), "sequence_id": F.lit("y")})
+    assert packing.pack(named, 64).dtypes == packing.pack(pieces, 64).dtypes
     assert packing.cut_pieces(2500, 1024) == [(0, 452), (452, 1024), (1476, 1024)]
 
 
@@ -277,6 +280,49 @@ def test_fingerprints_follow_shared_text(spark):
     assert same == 1 and .3 < half < .7 and other < .2 and none == 0
 
 
+def plain_anchors(text: str) -> list[str]:
+    """Look at every run of letter groups in turn."""
+    def hashed(groups: list[str]) -> int:
+        seed = 42
+        for group in groups:
+            seed = xxhash.xxh64_intdigest(group.encode(), seed)
+        return seed
+
+    def signed(groups: list[str]) -> int:
+        return (hashed(groups) + 2**63) % 2**64 - 2**63
+
+    groups, found = re.findall(r"[^ \n]{1,4}", text), []
+    for i in range(len(groups) - RUN + 1):
+        inner = [signed(groups[j:j + INNER]) for j in range(i, i + RUN - INNER + 1)]
+        if min(inner) in (inner[0], inner[-1]):
+            found.append(groups[i:i + RUN])
+    if 0 < len(groups) < RUN:
+        found = [groups]
+    return list(dict.fromkeys(f"{hashed(f) >> 32:08x}" for f in found))
+
+
+def test_fingerprints_equal_looking_at_every_run(spark):
+    texts = [t or "" for t in ODD if t is None or len(t) < 5000] + [prose(i, 5 * i) for i in range(20, 30)]
+    rows = spark.createDataFrame([(t, u) for t in texts for u in (texts[-1], texts[-2] + t)], "a string, b string")
+    a, b = fingerprint(F.col("a")), fingerprint(F.col("b"))
+    for row in rows.select("a", "b", a.alias("x"), b.alias("y"), likeness(a, b).alias("near")).collect():
+        x, y = plain_anchors(row.a), plain_anchors(row.b)
+        assert (row.x.split(), row.y.split()) == (x, y)
+        same_x, same_y = [h for h in x if h in y], [h for h in y if h in x]
+        apart = sum(abs(i - same_y.index(h)) for i, h in enumerate(same_x))
+        want = 2 * (len(same_x) - apart / max(len(same_x), 1)) / max(len(x) + len(y), 1)
+        assert row.near == pytest.approx(1 if x == y else want)
+
+
+def test_passages_in_another_order_are_told_apart(spark):
+    parts = [prose(i, 80) for i in range(60, 64)]
+    row = spark.createDataFrame([(" ".join(parts), " ".join(parts[2:] + parts[:2]), " ".join(parts[:3]))],
+                                "text string, turned string, less string")
+    turned, less = row.select(*(likeness(fingerprint(F.col("text")), fingerprint(F.col(c)))
+                                for c in ("turned", "less"))).first()
+    assert turned < .6 and less > .75
+
+
 def test_passages_seen_elsewhere_go(spark):
     assert all(suffix_array(t) == sorted(range(len(t)), key=lambda i: t[i:])
                for t in (b"", b"banana", b"abab" * 9, bytes(random.Random(1).choices(b"ab", k=300))))
