@@ -74,13 +74,18 @@ def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
     # 0xff occurs in no UTF-8 text, so no window spans two segments unnoticed.
     text = b"\xff".join(parts)
     bounds = np.cumsum([0] + [len(p) + 1 for p in parts])
-    hit = np.zeros(len(text) + 1, bool)
-    last, last_window = -1, b""
-    for at in suffix_array(text):
-        window = text[at:at + WINDOW]
-        if window == last_window and len(window) == WINDOW and b"\xff" not in window:
-            hit[at] = hit[last] = True
-        last, last_window = at, window
+    data, hit = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+    order = np.array(suffix_array(text))
+    order = order[order <= len(text) - WINDOW]
+    # Equal windows are neighbours now; they are compared eight bytes at a time.
+    words = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64)[:, 0]
+    a, b = order[:-1], order[1:]
+    for at in range(0, WINDOW, 8):
+        same = words[a + at] == words[b + at]
+        a, b = a[same], b[same]
+    ends = np.concatenate([[0], np.cumsum(data == 0xff)])
+    inside = ends[a + WINDOW] == ends[a]
+    hit[a[inside]] = hit[b[inside]] = True
     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
     first, stop = edges[::2], edges[1::2]
     owner = np.searchsorted(bounds, first, "right") - 1
