@@ -4,8 +4,9 @@ A byte goes if a window of ``WINDOW`` bytes around it also starts somewhere
 else. Equal windows hold the same smallest hash of ``GRAM`` bytes, so this hash
 is a key under which all their occurrences meet. Neighbouring windows that hold
 it in one place make a segment. Segments that occur twice as a whole need no
-closer look; those that merely share a key are compared by sorting their
-suffixes, in batches of bounded size. A key with very many different segments, such as the
+closer look. A window reaches at least ``SIDE`` bytes beyond its gram on one side, so
+segments that merely share a key can share a window only if they also agree that
+far; these are compared by sorting their suffixes, in batches of bounded size. A key with very many different segments, such as the
 edge of a widespread passage, is instead counted window by window, so that no
 task has to hold it.
 """
@@ -26,15 +27,16 @@ from railspark.llm.dartminhash import mix
 from railspark.llm.suffixes import suffix_array
 
 WINDOW, GRAM = 200, 32
+SIDE = (WINDOW - GRAM) // 2
 BATCH_BYTES = 200_000    # suffixes sorted together
 LARGE_KEY = 200          # different segments from which on a key is counted by window
 _POWER = 0x100000001B3
 
 
-def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share one smallest hash: first window, number of windows, key."""
+def segments(raw: bytes) -> tuple[np.ndarray, ...]:
+    """Runs of windows that share one smallest hash: first window, number of windows, key, place of the gram."""
     if len(raw) < WINDOW:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     hashed, size = np.frombuffer(raw, np.uint8).astype(np.uint64), 1
     while size < GRAM:
         hashed = hashed[:-size] * np.uint64(pow(_POWER, size, 2**64)) + hashed[size:]
@@ -48,24 +50,24 @@ def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.where(lower, least[step:], least[:-step])
         size += step
     starts = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1])
-    return starts, np.diff(np.append(starts, len(least))), least[starts].view(np.int64)
+    return starts, np.diff(np.append(starts, len(least))), least[starts].view(np.int64), place[starts]
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns: list[list] = [[], [], [], [], []]
+        columns: list[list] = [[] for _ in range(6)]
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             raw = text.as_py().encode()
-            starts, windows, keys = segments(raw)
+            starts, windows, keys, grams = segments(raw)
             at = starts.tolist()
             digests = [xxhash.xxh3_64_intdigest(raw[a:a + n + WINDOW - 1])
                        for a, n in zip(at, windows.tolist())]
             for column, values in zip(columns, (
                     keys, np.array(digests, np.uint64).view(np.int64), np.full(len(at), doc, np.int64),
-                    starts, windows)):
+                    starts, windows, grams - starts)):
                 column.append(values)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in columns],
-                                         ["key", "digest", "doc", "start", "windows"])
+                                         ["key", "digest", "doc", "start", "windows", "gram"])
 
 
 def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
@@ -107,24 +109,39 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated_runs(mixed: DataFrame, texts: DataFrame) -> DataFrame:
     """(key, digest, offset, count): repeated windows of segments that share only their key."""
     distinct = staged(mixed.groupBy("key", "digest").agg(
-        F.min(F.struct("doc", "start", "windows")).alias("at")), "passage-distinct")
-    sizes = staged(distinct.groupBy("key").agg(F.count("*").alias("size")), "passage-sizes")
-    wanted = (distinct.join(sizes, "key").groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list(
-        F.struct("key", "digest", "at.start", "at.windows", "size")).alias("wanted")))
+        F.min(F.struct("doc", "start", "windows", "gram")).alias("at")), "passage-distinct")
+    wanted = (distinct.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list(
+        F.struct("key", "digest", "at.start", "at.windows", "at.gram")).alias("wanted")))
+
+    def sides(part: bytes, gram: int) -> list[int]:
+        """Hashes of the gram with ``SIDE`` bytes before it, and behind it, where the segment has them."""
+        found = []
+        if gram >= SIDE:
+            found.append(xxhash.xxh3_64_intdigest(part[gram - SIDE:gram + GRAM], 1) >> 1)
+        if gram + GRAM + SIDE <= len(part):
+            found.append(xxhash.xxh3_64_intdigest(part[gram:gram + GRAM + SIDE], 2) >> 1)
+        return found
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, wanted in zip(*batch.columns):
-                raw = text.as_py().encode()
-                rows = [(w["key"], w["digest"], w["size"],
-                         raw[w["start"]:w["start"] + w["windows"] + WINDOW - 1]) for w in wanted.as_py()]
+                raw, rows = text.as_py().encode(), []
+                for w in wanted.as_py():
+                    part = raw[w["start"]:w["start"] + w["windows"] + WINDOW - 1]
+                    rows.append((w["key"], w["digest"], sides(part, w["gram"]), part))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(),) * 3 + (pa.binary(),))],
-                    ["key", "digest", "size", "bytes"])
-
-    parts = staged(texts.join(wanted, "doc").select("text", "wanted")
-                   .mapInArrow(cut, "key bigint, digest bigint, size bigint, bytes binary"),
-                   "passage-parts")
+                    [pa.array(c, t) for c, t in zip(
+                        zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))],
+                    ["key", "digest", "sides", "bytes"])
+
+    cuts = staged(texts.join(wanted, "doc").select("text", "wanted")
+                  .mapInArrow(cut, "key bigint, digest bigint, sides array<bigint>, bytes binary"),
+                  "passage-cuts")
+    sided = cuts.select("key", "digest", F.explode("sides").alias("side"))
+    agreed = sided.groupBy("key", "side").agg((F.min("digest") < F.max("digest")).alias("met")).filter("met")
+    alike = staged(sided.join(agreed, ["key", "side"]).select("key", "digest").distinct(), "passage-alike")
+    sizes = alike.groupBy("key").agg(F.count("*").alias("size"))
+    parts = staged(cuts.drop("sides").join(alike.join(sizes, "key"), ["key", "digest"]), "passage-parts")
     few, many = parts.filter(F.col("size") <= LARGE_KEY), parts.filter(F.col("size") > LARGE_KEY)
     total = few.agg(F.sum(F.length("bytes"))).first()[0] or 0
     batch = F.pmod(F.xxhash64("key"), F.lit(total // BATCH_BYTES + 1))
@@ -161,7 +178,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"),
                         F.coalesce(text_col, F.lit("")).alias("text"))
     rows = staged(texts.mapInArrow(
-        _segment_rows, "key bigint, digest bigint, doc bigint, start bigint, windows bigint"),
+        _segment_rows, "key bigint, digest bigint, doc bigint, start bigint, windows bigint, gram bigint"),
         "passage-segments")
     keys = staged(rows.groupBy("key").agg(
         F.count("*").alias("n"), (F.min("digest") < F.max("digest")).alias("mixed"))
