@@ -11,6 +11,8 @@ from railspark.sources.feed import (
     parse_station_lines, parse_train_lines)
 
 SIMILAR_PCT = 80
+# Relative error of a travel time that is a sum of many.
+ROUNDING = 1e-12
 
 
 def similar_routes(db: RailDB, percent: int = SIMILAR_PCT) -> DataFrame:
@@ -53,30 +55,48 @@ def _hops(checked: DataFrame) -> DataFrame:
             .select("drop_id", "a", F.col("station_id").alias("b"), "distance", "speed_limit"))
 
 
+def _line_rides(checked: DataFrame) -> DataFrame:
+    """Rides between any two places of one rail-line record, both ways: (drop_id, a, b, minutes)."""
+    record = ["drop_id", "line_no"]
+    so_far = Window.partitionBy(*record).orderBy("seq")
+    places = (parse_line_stations(checked).dropDuplicates([*record, "seq"])
+              .select(*record, "seq", "station_id", F.sum("distance").over(so_far).alias("km")))
+    limits = parse_rail_lines(checked).filter("speed_limit > 0").select(*record, "speed_limit")
+    a, b = (places.toDF(*record, f"seq_{x}", x, f"km_{x}") for x in "ab")
+    rides = (a.join(b, record).filter("seq_a < seq_b and a <> b").join(limits, record)
+             .withColumn("minutes", 60 * (F.col("km_b") - F.col("km_a")) / F.col("speed_limit")))
+    return rides.select("drop_id", F.explode(F.array(F.struct("a", "b"), F.struct(
+        F.col("b").alias("a"), F.col("a").alias("b")))).alias("ends"), "minutes").select(
+            "drop_id", "ends.*", "minutes")
+
+
 def fastest_line_paths(feed: DataFrame) -> DataFrame:
     """Least travel time between all connected stations of each drop's own network.
 
     Returns (drop_id, from_station_id, to_station_id, minutes), the smaller id first.
     A hop between neighbours of a rail-line record takes its distance at the record's
     speed limit, either way; stops and changes take no time. Every round joins the
-    best ways found so far with each other, so their length in hops doubles.
+    best ways found so far with each other where one can change between lines, so
+    the number of rides they are made of doubles.
     """
     checked = check_lines(feed)
-    minutes = 60 * F.col("distance") / F.col("speed_limit")
-    hops = (_hops(checked).filter("speed_limit > 0 and a <> b")
-            .select("drop_id", "a", "b", minutes.alias("minutes")))
     pair = ["drop_id", "a", "b"]
-    ways = (hops.unionAll(hops.select("drop_id", "b", "a", "minutes"))
-            .groupBy(*pair).agg(F.min("minutes").alias("minutes"), F.lit(True).alias("better")).checkpoint())
+    ways = (_line_rides(checked).groupBy(*pair)
+            .agg(F.min("minutes").alias("minutes"), F.lit(True).alias("better")).checkpoint())
+    # Only a station listed more than once leads from one record, or part of it, to another.
+    changes = (parse_line_stations(checked).groupBy("drop_id", F.col("station_id").alias("via"))
+               .agg(F.count("*").alias("n")).filter("n > 1").select("drop_id", "via").checkpoint())
     while not ways.filter("better").isEmpty():
         # A shorter way has a part that got better in the last round.
         first = ways.select("drop_id", "a", F.col("b").alias("via"), F.col("minutes").alias("m1"),
-                            F.col("better").alias("b1"))
+                            F.col("better").alias("b1")).join(changes, ["drop_id", "via"], "left_semi")
         then = ways.select("drop_id", F.col("a").alias("via"), "b", F.col("minutes").alias("m2"),
                            F.col("better").alias("b2"))
         joined = (first.join(then, ["drop_id", "via"]).filter("(b1 or b2) and a <> b")
                   .groupBy(*pair).agg(F.min(F.col("m1") + F.col("m2")).alias("joined")))
-        better = F.coalesce(F.col("joined") < F.col("minutes"), F.col("minutes").isNull())
+        # The same way added up in another order may differ in its last digits.
+        shorter = F.col("joined") < F.col("minutes") * (1 - ROUNDING)
+        better = F.coalesce(shorter, F.col("minutes").isNull())
         ways = (ways.drop("better").join(joined, pair, "full_outer")
                 .select(*pair, F.least("minutes", "joined").alias("minutes"), better.alias("better")).checkpoint())
     return ways.filter("a < b").select("drop_id", F.col("a").alias("from_station_id"),

@@ -92,6 +92,26 @@ def test_fastest_ways_equal_dijkstra(spark):
     assert fastest_line_paths(feed.limit(0)).count() == 0
 
 
+def test_fastest_ways_need_few_rounds(spark, monkeypatch):
+    # Made-up chain of lines whose travel times have no exact binary form.
+    pick, lines = random.Random(3), []
+    for i, limit in enumerate([70, 110, 130, 90, 170, 190]):
+        stations = ", ".join(str(11 * i + k) for k in range(12))
+        distances = ", ".join(str(pick.randint(5, 120)) for _ in range(12))
+        lines.append((1, "RailLines.txt", i, f"Line ID: {i} Speed Limit: {limit} "
+                                             f"Stations: {stations} Distances: {distances}"))
+    feed, rounds = spark.createDataFrame(lines, FEED_LINE), []
+    checkpoint = type(feed).checkpoint
+
+    def counted(df, *args, **kwargs):
+        rounds.append(df)
+        assert len(rounds) < 9
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(feed), "checkpoint", counted)
+    assert fastest_line_paths(feed).count() == 67 * 66 // 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_inspection_stations_equal_the_greedy_choice(spark, scale):
     db = load_db(spark, data_dir(scale))
