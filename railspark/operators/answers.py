@@ -67,38 +67,47 @@ def answer_direct_trip_requests(db: RailDB, requests: DataFrame) -> DataFrame:
     return q.join(answers, list(TRIP_ARGS)).select("request_seq", "route_id")
 
 
-def _leg_counts(db: RailDB, ends: DataFrame, end: str) -> DataFrame:
+def _leg_counts(db: RailDB, ends: DataFrame) -> DataFrame:
     """(end, day, t, n): running routes through ``end`` that also pass ``t``.
 
     Counted once per distinct (end, day), however many requests share it.
     """
     rs = _route_stations(db)
-    routes = (ends.join(rs.withColumnRenamed("station_id", end), end)
+    routes = (ends.join(rs.withColumnRenamed("station_id", "end"), "end")
               .join(_running(db), ["route_id", "day"], "left_semi"))
     return (routes.join(rs.withColumnRenamed("station_id", "t"), "route_id")
-            .filter(F.col("t") != F.col(end))
-            .groupBy(end, "day", "t").agg(F.count("*").alias("n")))
+            .filter(F.col("t") != F.col("end"))
+            .groupBy("end", "day", "t").agg(F.count("*").alias("n")))
+
+
+def quiet_ends(args: DataFrame, legs: DataFrame) -> DataFrame:
+    """(origin, dest, day, quiet, busy): each search's ends by their number of ``legs``."""
+    use = legs.groupBy("end", "day").agg(F.sum("n").alias("n"))
+    from_origin = F.col("n_origin") <= F.col("n_dest")
+    return (args.join(use.toDF("origin", "day", "n_origin"), ["origin", "day"])
+            .join(use.toDF("dest", "day", "n_dest"), ["dest", "day"])
+            .select(*TRIP_ARGS, F.when(from_origin, F.col("origin")).otherwise(F.col("dest")).alias("quiet"),
+                    F.when(from_origin, F.col("dest")).otherwise(F.col("origin")).alias("busy")))
 
 
 def connecting_trip_counts(db: RailDB, args: DataFrame) -> DataFrame:
     """(origin, dest, day, n_trips) without listing the trips.
 
     Per transfer station ``t`` (neither end), with ``a`` running routes
-    through the origin and ``t``, ``b`` through ``t`` and the destination and
+    through one end and ``t``, ``b`` through ``t`` and the other end and
     ``c`` through all three, there are ``a*b - c`` trips of two different
     routes. ``a`` and ``b`` are counted once per (end, day); ``c`` comes from
     the direct routes of each request. Only per-station counts are joined,
-    never pairs of routes.
+    never pairs of routes, and the transfers are listed from the end with
+    fewer of them, so a search from a hub does not list all that it reaches.
     """
-    a = _leg_counts(db, args.select("origin", "day").distinct(), "origin") \
-        .withColumnRenamed("n", "a")
-    b = _leg_counts(db, args.select("dest", "day").distinct(), "dest").withColumnRenamed("n", "b")
+    legs = _leg_counts(db, args.select(F.explode(F.array("origin", "dest")).alias("end"), "day").distinct())
     c = (direct_route_answers(db, args)
          .join(_route_stations(db).withColumnRenamed("station_id", "t"), "route_id")
          .groupBy(*TRIP_ARGS, "t").agg(F.count("*").alias("c")))
-    per_station = (args.join(a, ["origin", "day"])
-                   .filter(F.col("t") != F.col("dest"))
-                   .join(b, ["dest", "day", "t"])
+    per_station = (quiet_ends(args, legs).join(legs.toDF("quiet", "day", "t", "a"), ["quiet", "day"])
+                   .filter(F.col("t") != F.col("busy"))
+                   .join(legs.toDF("busy", "day", "t", "b"), ["busy", "day", "t"])
                    .join(c, [*TRIP_ARGS, "t"], "left"))
     return (per_station.groupBy(*TRIP_ARGS)
             .agg(F.sum(F.col("a") * F.col("b") - F.coalesce("c", F.lit(0))).alias("n_trips")))

@@ -8,6 +8,7 @@ import pytest
 
 from railspark.db import load_db, load_requests
 from railspark.operators import network as N
+from railspark.operators.answers import quiet_ends
 from tests.conftest import MONDAY, data_dir, handmade_rows, make_db, rows
 
 
@@ -84,3 +85,10 @@ def test_trip_demand_of_odd_searches(spark, handmade):
     assert rows(N.trip_demand_coverage(handmade, log)) == [
         (1, 5, 1, 2, 2), (1, 6, 1, 1, None), (4, 4, 1, 1, 0), (5, 1, 1, 1, 2), (99, 1, 1, 1, None)]
     assert rows(N.trip_demand_coverage(handmade, log.limit(0))) == []
+
+
+def test_transfers_are_listed_from_the_quieter_end(spark):
+    args = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (1, 2, 3), (1, 9, 1)], "origin bigint, dest bigint, day int")
+    legs = spark.createDataFrame([(1, 1, 2, 5), (1, 1, 3, 4), (2, 1, 1, 5), (1, 3, 2, 1), (2, 3, 1, 2)],
+                                 "end bigint, day int, t bigint, n bigint")
+    assert rows(quiet_ends(args, legs)) == [(1, 2, 1, 2, 1), (1, 2, 3, 1, 2), (2, 1, 1, 2, 1)]
