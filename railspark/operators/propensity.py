@@ -39,9 +39,16 @@ class Propensity(NamedTuple):
     labelled: DataFrame      # the rows the model was trained and tested on
 
 
-def reservation_features(db: RailDB, reservations: DataFrame) -> DataFrame:
-    """Raw features of ``reservations``, counted over the stored reservations."""
-    per_customer = db.reservation.groupBy("customer_id").agg(F.count("*").alias("customer_res"))
+def reservation_features(db: RailDB, reservations: DataFrame, stored: DataFrame) -> DataFrame:
+    """Raw features of ``reservations``, counted over the ``stored`` ones.
+
+    Both have ``ticketed`` and ``split``. ``rate_tickets`` and ``rate_rows`` count the
+    training rows of the customer, found in the same join as all its reservations.
+    """
+    train = F.col("split") == "train"
+    per_customer = stored.groupBy("customer_id").agg(
+        F.count("*").alias("customer_res"), F.count_if(train).alias("rate_rows"),
+        F.sum(F.when(train, F.col("ticketed")).otherwise(0.0)).alias("rate_tickets"))
     per_route = db.reservation.groupBy("route_id").agg(F.count("*").alias("route_res"))
     return (reservations
             .join(departures_per_pair(db), ["route_id", "train_id"], "left")
@@ -55,7 +62,9 @@ def reservation_features(db: RailDB, reservations: DataFrame) -> DataFrame:
                     F.coalesce("n_departures", F.lit(0)).cast("double").alias("n_departures"),
                     F.log1p(F.coalesce("customer_res", F.lit(0)).cast("double"))
                     .alias("log_customer_res"),
-                    F.log1p(F.coalesce("route_res", F.lit(0)).cast("double")).alias("log_route_res")))
+                    F.log1p(F.coalesce("route_res", F.lit(0)).cast("double")).alias("log_route_res"),
+                    "ticketed", "split", F.coalesce("rate_tickets", F.lit(0.0)).alias("rate_tickets"),
+                    F.coalesce("rate_rows", F.lit(0)).alias("rate_rows")))
 
 
 def labelled_reservations(db: RailDB) -> DataFrame:
@@ -63,29 +72,24 @@ def labelled_reservations(db: RailDB) -> DataFrame:
     ticketed = (db.ticket.select("reservation_id").dropna().distinct()
                 .withColumn("ticketed", F.lit(1.0)))
     held_out = F.pmod(F.xxhash64("reservation_id"), F.lit(100)) < TEST_PCT
-    return (reservation_features(db, db.reservation).join(ticketed, "reservation_id", "left")
-            .withColumns({"ticketed": F.coalesce("ticketed", F.lit(0.0)),
-                          "split": F.when(held_out, "test").otherwise("train")}))
+    labels = db.reservation.join(ticketed, "reservation_id", "left").withColumns(
+        {"ticketed": F.coalesce("ticketed", F.lit(0.0)),
+         "split": F.when(held_out, "test").otherwise("train")})
+    return reservation_features(db, labels, labels)
 
 
 def with_customer_rate(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``customer_rate``: smoothed ticketing rate of the customer's training rows.
 
-    The rates come from the training rows in ``labelled``. ``rows`` that are
-    training rows themselves leave their own label out; the overall training
-    rate is a scalar subquery.
+    ``rows`` that are training rows themselves leave their own label out; the
+    overall training rate of ``labelled`` is a scalar subquery.
     """
-    train = labelled.filter(F.col("split") == "train")
-    prior = train.select(F.avg("ticketed")).scalar()
-    stats = train.groupBy("customer_id").agg(F.sum("ticketed").alias("_s"),
-                                             F.count("*").alias("_n"))
+    prior = labelled.filter(F.col("split") == "train").select(F.avg("ticketed")).scalar()
     own = F.when(F.col("split") == "train", F.col("ticketed")).otherwise(F.lit(0.0))
     own_n = F.when(F.col("split") == "train", F.lit(1)).otherwise(F.lit(0))
-    s = F.coalesce("_s", F.lit(0.0)) - own
-    n = F.coalesce("_n", F.lit(0)) - own_n
+    s, n = F.col("rate_tickets") - own, F.col("rate_rows") - own_n
     rate = (s + prior * PRIOR_WEIGHT) / (n + PRIOR_WEIGHT)
-    return rows.join(stats, "customer_id", "left").withColumn("customer_rate", rate) \
-        .drop("_s", "_n")
+    return rows.withColumn("customer_rate", rate).drop("rate_tickets", "rate_rows")
 
 
 def ticketing_propensity(db: RailDB, max_iter: int = 20, evaluate: bool = True) -> Propensity:
@@ -121,7 +125,7 @@ def score_new_reservations(db: RailDB, fitted: Propensity, new: DataFrame) -> Da
     ``new`` has the columns of ``rail_reservation``. Its features come from
     the stored reservations alone; an unknown customer gets the overall rate.
     """
-    rows = reservation_features(db, new).withColumns(
-        {"ticketed": F.lit(None).cast("double"), "split": F.lit("new")})
+    new = new.withColumns({"ticketed": F.lit(None).cast("double"), "split": F.lit("new")})
+    rows = reservation_features(db, new, fitted.labelled)
     return fitted.model.transform(with_customer_rate(rows, fitted.labelled)).select(
         "reservation_id", vector_to_array("probability")[1].alias("p_ticketed"))

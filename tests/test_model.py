@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from railspark.db import load_db
-from railspark.operators.propensity import score_new_reservations, ticketing_propensity
+from railspark.operators.propensity import (
+    labelled_reservations, score_new_reservations, ticketing_propensity, with_customer_rate)
 from tests.conftest import data_dir
 
 
@@ -24,3 +25,16 @@ def test_held_out_auc(spark):
     assert set(chance) == {-1, -2, -3} and all(0 < p < 1 for p in chance.values())
     assert chance[-1] > scored.agg({"p_ticketed": "avg"}).first()[0] > 0
     assert chance[-1] > chance[-2]
+
+
+def test_customer_rates_need_no_further_shuffle_of_the_rows(spark):
+    labelled = labelled_reservations(load_db(spark, data_dir("sf0.001"))).checkpoint()
+    rated = with_customer_rate(labelled, labelled)
+    assert "Join" not in rated._jdf.queryExecution().optimizedPlan().toString()
+    rows = labelled.select("reservation_id", "customer_id", "ticketed", "split").collect()
+    train = [r for r in rows if r.split == "train"]
+    prior = sum(r.ticketed for r in train) / len(train)
+    got = {r.reservation_id: r.customer_rate for r in rated.collect()}
+    for r in rows[:200]:
+        others = [x.ticketed for x in train if x.customer_id == r.customer_id and x.reservation_id != r.reservation_id]
+        assert abs(got[r.reservation_id] - (sum(others) + 5 * prior) / (len(others) + 5)) < 1e-9
