@@ -140,29 +140,86 @@ def trip_demand_coverage(db: RailDB, requests: DataFrame) -> DataFrame:
         *trip, "n_searches", F.when(same, 0).otherwise(F.col("n_routes")).alias("n_routes"))
 
 
+# Stations that most searches would spread out from; one bit of a long stands for each.
+BUSY_STATIONS = 64
+
+
+def _busy_stations(usable: DataFrame) -> DataFrame:
+    """(station_id, bits) of the stations with most routes, each with a bit of its own."""
+    busiest = (usable.groupBy("station_id").count().orderBy(F.desc("count"), "station_id")
+               .limit(BUSY_STATIONS).agg(F.array_agg("station_id").alias("ids")))
+    return busiest.select(F.posexplode("ids").alias("n", "station_id")).select(
+        "station_id", F.expr("shiftleft(1L, n)").alias("bits"))
+
+
+def _rides_from(starts: DataFrame, usable: DataFrame) -> DataFrame:
+    """(day, station_id, bits, rides): the ``starts`` from which a station is that many rides away.
+
+    All starts are searched from at once: a round hands on the bits of the stations
+    that the last one found. Neighbours were found in that round, the one before or
+    never, so no older ones are looked at.
+    """
+    stop = ["day", "station_id"]
+    level = _checkpoint(usable.join(F.broadcast(starts), "station_id").select(*stop, "bits").distinct())
+    before, found = level.filter("false"), level.withColumn("rides", F.lit(0))
+    for rides in itertools.count(1):
+        ridden = level.join(usable, stop).groupBy("day", "route_id").agg(F.bit_or("bits").alias("bits"))
+        known = level.unionAll(before).select(*stop, F.lit(0).cast("bigint").alias("bits"), F.col("bits").alias("old"))
+        before, level = level, _checkpoint(
+            ridden.join(usable, ["day", "route_id"])
+            .select(*stop, "bits", F.lit(0).cast("bigint").alias("old")).unionAll(known)
+            .groupBy(*stop).agg(F.expr("bit_or(bits) & ~bit_or(old)").alias("bits")).filter("bits <> 0"))
+        if level.isEmpty():
+            return found
+        found = found.unionByName(level.withColumn("rides", F.lit(rides)))
+
+
 def _fewest_rides(trips: DataFrame, usable: DataFrame) -> DataFrame:
     """(day, a, b, n_routes) of all ``trips`` (day, a, b) that rides can make.
 
+    Ways over the busiest stations are found from there, once for all trips. Only
+    shorter ways around them are then searched, trip by trip, so no search
+    spreads over all routes of a hub.
+    """
+    busy = _checkpoint(_busy_stations(usable))
+    far = _rides_from(busy, usable)
+    over = (trips.join(far.toDF("day", "a", "a_bits", "a_rides"), ["day", "a"])
+            .join(far.toDF("day", "b", "b_bits", "b_rides"), ["day", "b"])
+            .filter("a_bits & b_bits <> 0")
+            .groupBy("day", "a", "b").agg(F.min(F.expr("a_rides + b_rides")).alias("most")))
+    # Trips between parts that no ride connects would explore both parts to the end.
+    rest = _checkpoint(usable.join(far, ["day", "station_id"], "left_anti"))
+    first = rest.groupBy("day", "route_id").agg(F.min("station_id").alias("first"))
+    parts = connected_components(
+        rest.join(first, ["day", "route_id"]).select(
+            F.struct("day", "station_id").alias("a"),
+            F.struct("day", F.col("first").alias("station_id")).alias("b")))
+    part = parts.select("node.day", F.col("node.station_id").alias("end"), "component")
+    apart = (trips.join(part.toDF("day", "a", "part"), ["day", "a"])
+             .join(part.toDF("day", "b", "part"), ["day", "b", "part"])
+             .select("day", "a", "b", F.lit(None).cast("int").alias("most")))
+    bounded = _checkpoint(over.unionByName(apart))
+    around = _search_both_ends(bounded, usable.join(F.broadcast(busy), "station_id", "left_anti"))
+    return (bounded.withColumnRenamed("most", "n_routes").dropna().unionByName(around)
+            .groupBy("day", "a", "b").agg(F.min("n_routes").alias("n_routes")))
+
+
+def _search_both_ends(trips: DataFrame, usable: DataFrame) -> DataFrame:
+    """(day, a, b, n_routes) of the ``trips`` (day, a, b, most) made in fewer than ``most`` rides.
+
     Each round takes one step from both ends of every open trip, by turns from
     stations to their routes and back. Ends first meet after as many steps as the
     trip needs rides, so each explores only half of the way. A step leads back to
     the places of the round before or on to new ones, so no older ones are kept.
+    Trips without ``most`` must be possible.
     """
-    # Trips between parts that no ride connects would explore both parts to the end.
-    stop = F.struct("day", "station_id")
-    first = usable.groupBy("day", "route_id").agg(F.min("station_id").alias("first"))
-    parts = connected_components(
-        usable.join(first, ["day", "route_id"]).select(stop.alias("a"), F.struct(
-            "day", F.col("first").alias("station_id")).alias("b")))
-    part = parts.select("node.day", F.col("node.station_id").alias("end"), "component")
-    open_trips = _checkpoint(
-        trips.join(part.toDF("day", "a", "part"), ["day", "a"])
-        .join(part.toDF("day", "b", "part"), ["day", "b", "part"]).select("day", "a", "b"))
-    found = open_trips.filter("false").withColumn("n_routes", F.lit(0))
-    places = open_trips.select(
+    found = trips.filter("false").select("day", "a", "b", F.lit(0).alias("n_routes"))
+    open_trips = trips
+    places = trips.select(
         "day", F.explode(F.array("a", "b")).alias("end")).distinct().withColumn("place", F.col("end"))
     before, here, there = places.filter("false"), "station_id", "route_id"
     for rides in itertools.count(1):
+        open_trips = open_trips.filter(F.col("most").isNull() | (F.col("most") > rides))
         if open_trips.isEmpty():
             return found
         open_ends = open_trips.select("day", F.explode(F.array("a", "b")).alias("end")).distinct()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from railspark.db import load_db, load_requests
 from railspark.operators import network as N
 from railspark.operators.answers import quiet_ends
+from railspark.schema import TABLES
 from tests.conftest import MONDAY, data_dir, handmade_rows, make_db, rows
 
 
@@ -87,6 +89,32 @@ def test_trip_demand_of_odd_searches(spark, handmade):
     assert rows(N.trip_demand_coverage(handmade, log.limit(0))) == []
 
 
+def test_trips_across_a_hub_do_not_each_visit_all_its_routes(spark):
+    # Station 1 is the hub of n routes; each leads to a station that a branch route continues from.
+    n = 1000
+    legs = [(r, s) for i in range(n) for r, s in ((i, 1), (i, 10_000 + i), (n + i, 10_000 + i), (n + i, 20_000 + i))]
+    data = {name: [] for name in TABLES} | {
+        "rail_route_station": [(r, s, True, 0) for r, s in legs],
+        "rail_schedule": [(r, 1, 0, 1) for r in range(2 * n)]}
+    log = spark.createDataFrame(
+        [(i, MONDAY, MONDAY, "single_route_trip", 20_000 + i, 10_000 + (i + 1) % n, 1) for i in range(n)],
+        "request_seq bigint, issued_at timestamp_ntz, received_at timestamp_ntz, kind string, "
+        "station_id bigint, dest_station_id bigint, day int")
+    kept = Path(spark.conf.get("spark.checkpoint.dir"))
+    old = set(kept.rglob("part-*"))
+    assert {r.n_routes for r in N.trip_demand_coverage(make_db(spark, data), log).collect()} == {3}
+    assert sum(f.stat().st_size for f in set(kept.rglob("part-*")) - old) < 3_000_000
+
+
+def test_shorter_ways_around_the_busiest_stations_are_found(spark):
+    usable = spark.createDataFrame(
+        [(1, 1, 1), (1, 1, 2), (1, 2, 1), (1, 2, 3), (1, 3, 2), (1, 3, 3), (1, 4, 8), (1, 4, 9)],
+        "day int, route_id bigint, station_id bigint")
+    trips = spark.createDataFrame([(1, 2, 3, 2), (1, 8, 9, None)], "day int, a bigint, b bigint, most int")
+    assert rows(N._search_both_ends(trips, usable.filter("station_id <> 1"))) == [(1, 2, 3, 1), (1, 8, 9, 1)]
+    assert rows(N._fewest_rides(trips.drop("most"), usable)) == [(1, 2, 3, 1), (1, 8, 9, 1)]
+
+
 def test_transfers_are_listed_from_the_quieter_end(spark):
     args = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (1, 2, 3), (1, 9, 1)], "origin bigint, dest bigint, day int")
     legs = spark.createDataFrame([(1, 1, 2, 5), (1, 1, 3, 4), (2, 1, 1, 5), (1, 3, 2, 1), (2, 3, 1, 2)],
