@@ -59,22 +59,38 @@ def key_violations(db: RailDB) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _parent_keys(db: RailDB, ref: Reference) -> DataFrame:
-    """Distinct parent key values, renamed to the child's reference columns."""
-    parent = db.table(ref.parent)
-    return (parent.select(*[F.col(p).alias(c) for p, c in zip(ref.parent_key, ref.columns)])
-            .dropna().distinct())
+# Rows of a reference's two tables that one task compares when their values seldom repeat.
+ROWS_PER_TASK = 1_000_000
+
+
+def table_rows(db: RailDB) -> dict[str, int]:
+    """Number of rows of every table, read without any column."""
+    return dict(reduce(DataFrame.unionByName, [
+        db.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name in TABLES]).collect())
 
 
 def _filled(ref: Reference) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
 
 
-def dangling_values(db: RailDB, ref: Reference) -> DataFrame:
-    """Distinct non-null reference values of ``ref`` with no parent row, with ``n_rows``."""
-    child = db.table(ref.child)
-    counted = child.filter(_filled(ref)).groupBy(*ref.columns).agg(F.count("*").alias("n_rows"))
-    return counted.join(_parent_keys(db, ref), list(ref.columns), "left_anti")
+def dangling_values(db: RailDB, ref: Reference, n_rows: dict[str, int] | None = None) -> DataFrame:
+    """Distinct non-null reference values of ``ref`` with no parent row, with ``n_rows``.
+
+    Child rows are counted before they are shuffled, so a hot value stays small. With
+    fewer child rows than parents that would only fill memory with single values:
+    large tables are then dealt to as many tasks as their rows need, since the few
+    bytes that ids take in a shuffle would have them merged into a few large tasks.
+    ``n_rows`` is the result of :func:`table_rows`, if known.
+    """
+    n_rows = n_rows or table_rows(db)
+    cols = list(ref.columns)
+    child = db.table(ref.child).filter(_filled(ref)).select(*cols)
+    parent = db.table(ref.parent).select(*[F.col(p).alias(c) for p, c in zip(ref.parent_key, cols)])
+    tasks = 1 + (n_rows[ref.child] + n_rows[ref.parent]) // ROWS_PER_TASK
+    if tasks > 1 and n_rows[ref.child] < n_rows[ref.parent]:
+        child, parent = child.repartition(tasks, *cols), parent.repartition(tasks, *cols)
+    return child.groupBy(*cols).agg(F.count("*").alias("n_rows")).join(parent, cols, "left_anti")
 
 
 def orphan_references(db: RailDB) -> DataFrame:
@@ -84,10 +100,10 @@ def orphan_references(db: RailDB) -> DataFrame:
     A reference with a null part passes; a repeated parent key still counts
     as present.
     """
-    parts = []
+    parts, n_rows = [], table_rows(db)
     for ref in REFERENCES:
         cols = ref.columns
-        parts.append(dangling_values(db, ref).select(
+        parts.append(dangling_values(db, ref, n_rows).select(
             F.lit(ref.child).alias("table_name"), F.lit(ref.fk).alias("fk"),
             F.col(cols[0]).cast("bigint").alias("key_1"),
             (F.col(cols[1]) if len(cols) > 1 else F.lit(None)).cast("bigint").alias("key_2"),
@@ -95,7 +111,7 @@ def orphan_references(db: RailDB) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def flag_rows(db: RailDB, table: str) -> DataFrame:
+def flag_rows(db: RailDB, table: str, n_rows: dict[str, int] | None = None) -> DataFrame:
     """The table's rows with ``key_bad`` and ``orphan`` flags.
 
     ``key_bad``: a key part is null or another row shares the key.
@@ -110,10 +126,10 @@ def flag_rows(db: RailDB, table: str) -> DataFrame:
               .filter(F.col("_n") > 1).select(*key, F.lit(True).alias("_shared")))
     out = df.join(shared, list(key), "left").select(
         *df.columns, (null_part | F.coalesce("_shared", F.lit(False))).alias("key_bad"))
-    flags = []
+    flags, n_rows = [], n_rows or table_rows(db)
     for i, ref in enumerate(references_of(table)):
         mark = f"_dangling{i}"
-        missing = dangling_values(db, ref).select(*ref.columns, F.lit(True).alias(mark))
+        missing = dangling_values(db, ref, n_rows).select(*ref.columns, F.lit(True).alias(mark))
         out = out.join(missing, list(ref.columns), "left")
         flags.append(F.coalesce(F.col(mark), F.lit(False)))
     orphan = reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
@@ -123,10 +139,10 @@ def flag_rows(db: RailDB, table: str) -> DataFrame:
 def snapshot_quarantine(db: RailDB) -> DataFrame:
     """Every row breaking a key or reference rule: table_name, key_bad, orphan
     and the row as JSON text."""
-    bad_rows = []
+    bad_rows, n_rows = [], table_rows(db)
     for name in TABLES:
         row = F.to_json(F.struct(*db.table(name).columns))
-        bad_rows.append(flag_rows(db, name).filter(F.col("key_bad") | F.col("orphan"))
+        bad_rows.append(flag_rows(db, name, n_rows).filter(F.col("key_bad") | F.col("orphan"))
                         .select(F.lit(name).alias("table_name"), "key_bad", "orphan",
                                 row.alias("row")))
     return reduce(DataFrame.unionByName, bad_rows)

@@ -117,3 +117,14 @@ def test_refusals_spread_and_one_row_per_key_stays(spark, work_dir):
     assert rows(clean.ticket, "ticket_id", "reservation_id") == [(900, 100), (902, 107)]
     _, again = constraints.enforce_constraints(clean, work_dir + "/second")
     assert rows(constraints.refusal_report(again)) == []
+
+
+def test_values_that_seldom_repeat_are_dealt_to_tasks_by_rows(spark, monkeypatch):
+    data = handmade_rows()
+    data["rail_ticket"] = [(1, 100, 1), (2, 777, 1), (3, 777, 1), (4, None, 1)]
+    db = make_db(spark, data)
+    ref = next(r for r in REFERENCES if r.parent == "rail_reservation")
+    monkeypatch.setattr(K, "ROWS_PER_TASK", 2)
+    missing = K.dangling_values(db, ref)
+    assert rows(missing) == [(777, 2)]
+    assert missing.rdd.getNumPartitions() == 6
