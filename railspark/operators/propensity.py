@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from railspark.db import RailDB
 from railspark.operators.reports import departures_per_pair
+from railspark.session import fresh_dir, shared_dir
 
 # Share of reservations held out for evaluation, chosen by a hash of the id
 # so that a rerun splits the same way.
@@ -96,11 +97,14 @@ def ticketing_propensity(db: RailDB, max_iter: int = 20, evaluate: bool = True)
     """Train on the training split, score every reservation and, with
     ``evaluate``, report the held-out AUC.
 
-    The labelled rows are checkpointed once (to the shared checkpoint
-    folder), so the customer rates, fitting, scoring and evaluation read them
-    instead of repeating the joins behind them.
+    The labelled rows are written once as Parquet (below the shared checkpoint
+    folder), so the customer rates, fitting, scoring and evaluation read the few
+    columns they need instead of repeating the joins behind them.
     """
-    labelled = labelled_reservations(db).checkpoint(eager=True)
+    labelled = labelled_reservations(db)
+    spark, path = labelled.sparkSession, fresh_dir(shared_dir(labelled.sparkSession), "labelled")
+    labelled.write.parquet(path)
+    labelled = spark.read.schema(labelled.schema).parquet(path)
     rows = with_customer_rate(labelled, labelled)
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["dep_day"], outputCols=["dep_day_vec"], handleInvalid="keep"),

@@ -27,6 +27,13 @@ def test_held_out_auc(spark):
     assert chance[-1] > chance[-2]
 
 
+def test_labelled_rows_are_kept_in_columns(handmade):
+    labelled = ticketing_propensity(handmade, max_iter=1, evaluate=False).labelled
+    assert labelled.count() == 6
+    files = labelled.inputFiles()
+    assert files and all(f.endswith(".parquet") for f in files)
+
+
 def test_customer_rates_need_no_further_shuffle_of_the_rows(spark):
     labelled = labelled_reservations(load_db(spark, data_dir("sf0.001"))).checkpoint()
     rated = with_customer_rate(labelled, labelled)
