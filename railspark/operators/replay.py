@@ -158,6 +158,17 @@ def _decide_payments(payments: DataFrame, lives: DataFrame) -> DataFrame:
         "reason", F.when(issue_order() != F.col("_first"), F.lit("ticket id issued earlier in the log"))))
 
 
+def _with_cancelling_tick(lives: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add ``cancelled_seq``, the request of the tick that cancelled each booking, or null.
+
+    Most bookings are never cancelled. They stay out of the join, where their null
+    ``cancel`` would bring them all to one task.
+    """
+    ends = ticks.select(F.col("epoch").alias("cancel"), F.col("request_seq").alias("cancelled_seq"))
+    never = lives.filter("cancel is null").withColumn("cancelled_seq", F.lit(None).cast("bigint"))
+    return lives.filter("cancel is not null").join(ends, "cancel", "left").unionByName(never)
+
+
 def replay_booking_log(db: RailDB, requests: DataFrame, keep: Keep) -> Replay:
     """Apply every logged write and clock tick in issue order, starting from the snapshot.
 
@@ -225,8 +236,7 @@ def replay_booking_log(db: RailDB, requests: DataFrame, keep: Keep) -> Replay:
         for d in (customers, booked, decided, _line_decisions(db, requests))])
 
     all_lives = lives.unionByName(stored.filter("not _in_log").drop("_in_log"))
-    ends = ticks.select(F.col("epoch").alias("cancel"), F.col("request_seq").alias("cancelled_seq"))
-    outcome = all_lives.withColumnRenamed("request_seq", "booked_seq").join(ends, "cancel", "left").select(
+    outcome = _with_cancelling_tick(all_lives.withColumnRenamed("request_seq", "booked_seq"), ticks).select(
         *RESERVATION_COLS, "booked_seq", "cancelled_seq")
     return Replay(outcome, decisions, db.replace(
         rail_customer=upsert_customers(db, requests),

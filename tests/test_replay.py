@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from railspark.db import load_db, load_requests
-from railspark.operators.replay import replay_booking_log
+from railspark.operators.replay import _with_cancelling_tick, replay_booking_log
 from railspark.schema import REQUEST
 from tests.conftest import data_dir, handmade_rows, make_db, rows
 
@@ -141,3 +142,20 @@ def test_cancelled_ids_are_booked_again(spark, work_dir, final_tick):
 
 def test_an_empty_log_changes_nothing(spark, handmade, work_dir):
     check(handmade, spark.createDataFrame([], REQUEST), work_dir)
+
+
+def test_bookings_never_cancelled_do_not_meet_in_one_task(spark):
+    lives = spark.range(1000, numPartitions=4).select(
+        "id", F.when(F.col("id") < 10, F.col("id") % 2).alias("cancel"))
+    ticks = spark.createDataFrame([(0, 70), (1, 71)], "epoch bigint, request_seq bigint")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = _with_cancelling_tick(lives, ticks).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.id: r.cancelled_seq for r in got} == {i: 70 + i % 2 if i < 10 else None for i in range(1000)}
+    assert max(Counter(r.task for r in got).values()) <= 250
