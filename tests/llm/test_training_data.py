@@ -56,6 +56,20 @@ def test_byte_pairs_equal_the_reference_encoder_and_round_trip(docs):
     assert encode_texts(docs.limit(0), encoder).count() == 0
 
 
+def test_new_words_reach_the_tokenizer_by_distinct_piece():
+    pick, path = random.Random(5), tokenizer_path("byte_bpe_50k.json")
+    # Made-up texts of letters, digits, signs and blanks in common and other alphabets.
+    signs = [*map(chr, range(128)), *" " * 40, *"'stremvdl" * 3, *"éßжΩ²½\x85\xa0\u3000中٣"]
+    texts = ["".join(pick.choices(signs, k=pick.randrange(80))) for _ in range(3000)]
+    tokenizer, whole = TextTokenizer.from_file(path), Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    encode, seen = tokenizer._encode_pieces, []
+    tokenizer._encode_pieces = lambda pieces: seen.extend(pieces) or encode(pieces)
+    wanted = whole.encode_batch(texts, add_special_tokens=False)
+    assert list(tokenizer.encode(texts)) == [np.array(e.ids, "<u4").tobytes() for e in wanted]
+    assert seen and len(seen) == len(set(seen))
+
+
 def test_token_files_keep_order_and_ids(spark, docs, work_dir):
     path = tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs, f"{work_dir}/ids", TextTokenizer.from_file(path), end_id=2)
