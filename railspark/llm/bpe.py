@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railspark.llm.words import WordCache, cut_words
+from railspark.llm.words import CACHE_WORDS, WordCache, cut_words
 
 # The split pattern published with the byte-level vocabularies.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -105,7 +105,9 @@ class BytePairEncoder:
 
     def _prepare(self) -> None:
         self._pieces = regex.compile(self.pattern).findall
-        self._first, self._rest = WordCache(self._pack), WordCache(self._pack, " ")
+        # Words with different punctuation share pieces, so both levels are remembered, in half the room each.
+        self._first, self._rest = (WordCache(self._pack, prefix, CACHE_WORDS // 2) for prefix in ("", " "))
+        self._merged = WordCache(self._pack_piece, size=CACHE_WORDS // 2)
         self._token = {i: token for token, i in self.ranks.items()}
 
     def __getstate__(self):
@@ -135,17 +137,15 @@ class BytePairEncoder:
                 heappush(heap, (r, before[i], end))
         return [self.ranks[piece[i:end]] for i, end in enumerate(stop) if end]
 
-    def _pack(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self._pieces(text):
-            raw = piece.encode()
-            slot = self.hash.slot(raw)
-            if slot >= 0:
-                ids.append(self.slot_ids[slot])
-            else:
-                ids += self.merge(raw)
+    def _pack_piece(self, piece: str) -> bytes:
+        raw = piece.encode()
+        slot = self.hash.slot(raw)
+        ids = self.merge(raw) if slot < 0 else [self.slot_ids[slot]]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _pack(self, text: str) -> bytes:
+        return b"".join(map(self._merged.__getitem__, self._pieces(text)))
+
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a whole text."""
         if not text:

@@ -27,12 +27,12 @@ def cut_words(text: str) -> list[str]:
 class WordCache(dict):
     """Word to packed token ids, computed on first use and bounded in size."""
 
-    def __init__(self, encode, prefix: str = ""):
+    def __init__(self, encode, prefix: str = "", size: int = CACHE_WORDS):
         super().__init__()
-        self._encode, self._prefix = encode, prefix
+        self._encode, self._prefix, self._size = encode, prefix, size
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
+        if len(self) >= self._size:
             self.clear()
         ids = self._encode(self._prefix + word)
         if len(word) <= 64:

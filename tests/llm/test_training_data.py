@@ -56,6 +56,16 @@ def test_byte_pairs_equal_the_reference_encoder_and_round_trip(docs):
     assert encode_texts(docs.limit(0), encoder).count() == 0
 
 
+def test_pieces_of_words_are_merged_once():
+    # A made-up word that is no token, with different signs behind it.
+    text = " ".join(["so", *(f"qzxvkwj{sign}" for sign in ("", ",", ".", "!", "?", ";"))])
+    encoder = BytePairEncoder.from_file(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    merge, merged = encoder.merge, []
+    encoder.merge = lambda piece: merged.append(piece) or merge(piece)
+    assert encoder.decode(encoder.encode(text)) == text.encode()
+    assert merged == [b" qzxvkwj"]
+
+
 def test_new_words_reach_the_tokenizer_by_distinct_piece():
     pick, path = random.Random(5), tokenizer_path("byte_bpe_50k.json")
     # Made-up texts of letters, digits, signs and blanks in common and other alphabets.
