@@ -3,12 +3,13 @@
 A byte goes if a window of ``WINDOW`` bytes around it also starts somewhere
 else. Equal windows hold the same smallest hash of ``GRAM`` bytes, so this hash
 is a key under which all their occurrences meet. Neighbouring windows that hold
-it in one place make a segment. Segments that occur twice as a whole need no
-closer look. A window reaches at least ``SIDE`` bytes beyond its gram on one side, so
-segments that merely share a key can share a window only if they also agree that
-far; these are compared by sorting their suffixes, in batches of bounded size. A key with very many different segments, such as the
-edge of a widespread passage, is instead counted window by window, so that no
-task has to hold it.
+it in one place make a segment. Segments that are alike under all of a key need
+no closer look. Others are cut into blocks of neighbouring windows. All windows
+of a block share its core, so only blocks with the same core can share a window,
+and one symbol can stand for the core: what is left of a block are the few bytes
+on either side. Their suffixes are sorted, in batches of bounded size, which
+brings equal windows together. Where very many different blocks share a core,
+such as the edge of a widespread passage, they are first cut into narrower ones.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from railspark.llm.dartminhash import mix
 from railspark.llm.suffixes import suffix_array
 
 WINDOW, GRAM = 200, 32
-SIDE = (WINDOW - GRAM) // 2
+BLOCK = 29               # places that the core can take in the windows of a block
 BATCH_BYTES = 200_000    # suffixes sorted together
-LARGE_KEY = 200          # different segments from which on a key is counted by window
+LARGE_CORE = 8_000       # different blocks around one core from which on they are cut again
+CORE, END = b"\xff", b"\xfe"      # occur in no UTF-8 text
 _POWER = 0x100000001B3
 
 
@@ -70,90 +72,98 @@ def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          ["key", "digest", "doc", "start", "windows", "gram"])
 
 
-def _repeated(frame: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows that occur twice among the segments of a batch."""
+def blocks(text: bytes, core: int, size: int, places: int, narrow: int,
+           seed: int = 0) -> Iterator[tuple[int, int, bytes]]:
+    """Cut the windows of ``text`` that hold the ``size`` bytes at ``core`` into blocks.
+
+    The core can take ``places`` places in a window, and ``narrow`` in those of a
+    block. Yields the first window of each block, the hash of its own core, and
+    its text with ``CORE`` in place of that.
+    """
+    least, most = max(core + size + places - 1 - len(text), 0), min(core, places - 1)
+    for at in range(least - least % narrow, most + 1, narrow):
+        low, high, base = max(at, least), min(at + narrow - 1, most), min(at, places - narrow)
+        first, stop = core - base, core + size + places - narrow - base
+        yield (core - high, xxhash.xxh3_64_intdigest(text[first:stop], seed + at & 2**64 - 1) - 2**63,
+               text[core - high:first] + CORE + text[stop:core + size + places - 1 - low])
+
+
+def _repeated(frame: pd.DataFrame, places: int) -> pd.DataFrame:
+    """Runs of windows that occur twice among the blocks of a batch."""
     parts = frame["bytes"].tolist()
-    # 0xff occurs in no UTF-8 text, so no window spans two segments unnoticed.
-    text = b"\xff".join(parts)
-    bounds = np.cumsum([0] + [len(p) + 1 for p in parts])
-    data, hit = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
-    order = np.array(suffix_array(text))
-    order = order[order <= len(text) - WINDOW]
-    # Equal windows are neighbours now; they are compared eight bytes at a time.
-    words = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64)[:, 0]
+    sizes = np.array([len(p) + 1 for p in parts])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    text = np.frombuffer(END.join(parts) + END, np.uint8).astype(np.int64)
+    # A symbol of its own for every core.
+    text[text == CORE[0]] = 256 + np.unique(frame["core"].to_numpy(), return_inverse=True)[1]
+    whole = np.arange(len(text)) + places < np.repeat(bounds[1:], sizes)
+    order = np.array(suffix_array(text.tolist()))
+    order = order[whole[order]]
+    # Equal windows are neighbours now.
     a, b = order[:-1], order[1:]
-    for at in range(0, WINDOW, 8):
-        same = words[a + at] == words[b + at]
+    for at in range(places):
+        same = text[a + at] == text[b + at]
         a, b = a[same], b[same]
-    ends = np.concatenate([[0], np.cumsum(data == 0xff)])
-    inside = ends[a + WINDOW] == ends[a]
-    hit[a[inside]] = hit[b[inside]] = True
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
+    hit = np.zeros(len(text) + 1, bool)
+    hit[a] = hit[b] = True
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit]).astype(np.int8)))
     first, stop = edges[::2], edges[1::2]
     owner = np.searchsorted(bounds, first, "right") - 1
-    return pd.DataFrame({"key": frame["key"].to_numpy()[owner], "digest": frame["digest"].to_numpy()[owner],
+    return pd.DataFrame({"core": frame["core"].to_numpy()[owner], "bytes": [parts[i] for i in owner],
                          "offset": first - bounds[owner], "count": stop - first})
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_runs(cut: DataFrame, places: int) -> DataFrame:
+    """The columns of ``cut`` but core and bytes, with ``offset`` and ``count`` of repeated windows in each block."""
+    kind = "core bigint, bytes binary, offset bigint, count bigint"
+    met = cut.groupBy("core").count().filter("count > 1").select("core")
+    alike = staged(cut.join(met, "core"), "passage-alike")
+    different = staged(alike.groupBy("core", "bytes").agg(F.count("*").alias("n")), "passage-blocks")
+    sizes = different.groupBy("core").agg(F.count("*").alias("size")).filter("size > 1")
+    # Blocks that occur twice as a whole are covered from end to end.
+    runs = different.filter("n > 1").select(
+        "core", "bytes", F.lit(0).cast("bigint").alias("offset"),
+        (F.length("bytes") - places + 1).cast("bigint").alias("count"))
+    if places > 1:
+        mixed = staged(different.join(sizes, "core").select("core", "bytes", "size"), "passage-mixed")
+        few, many = mixed.filter(F.col("size") <= LARGE_CORE), mixed.filter(F.col("size") > LARGE_CORE)
+        total = few.agg(F.sum(F.length("bytes"))).first()[0] or 0
+        batch = F.pmod(F.xxhash64("core"), F.lit(total // BATCH_BYTES + 1))
+        runs = runs.unionAll(few.groupBy(batch.alias("batch")).applyInPandas(
+            lambda frame: _repeated(frame, places), kind))
+        if not many.isEmpty():
+            narrow = (places + 1) // 2
+
+            def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    rows = [(core, text, *block) for core, text in zip(*(c.to_pylist() for c in batch.columns))
+                            for block in blocks(text, text.index(CORE), 1, places, narrow, core)]
+                    yield _block_batch(rows, ["of", "whole", "start", "core", "bytes"])
+
+            again = many.select("core", "bytes").mapInArrow(
+                halves, "of bigint, whole binary, start bigint, core bigint, bytes binary")
+            runs = runs.unionAll(_repeated_runs(again, narrow).select(
+                F.col("of").alias("core"), F.col("whole").alias("bytes"),
+                (F.col("start") + F.col("offset")).alias("offset"), "count"))
+    return alike.join(staged(runs, "passage-runs"), ["core", "bytes"]).drop("core", "bytes")
+
+
+def _block_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    types = [pa.binary() if name in ("whole", "bytes") else pa.int64() for name in names]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(names), types)], names)
+
+
+def _segment_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for key, digest, raw in zip(*(c.to_pylist() for c in batch.columns)):
-            n = len(raw) - WINDOW + 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array([key] * n, pa.int64()), pa.array([digest] * n, pa.int64()),
-                pa.array(range(n), pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(raw[i:i + WINDOW]) for i in range(n)], pa.binary())],
-                ["key", "digest", "offset", "window"])
-
-
-def _repeated_runs(mixed: DataFrame, texts: DataFrame) -> DataFrame:
-    """(key, digest, offset, count): repeated windows of segments that share only their key."""
-    distinct = staged(mixed.groupBy("key", "digest").agg(
-        F.min(F.struct("doc", "start", "windows", "gram")).alias("at")), "passage-distinct")
-    wanted = (distinct.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list(
-        F.struct("key", "digest", "at.start", "at.windows", "at.gram")).alias("wanted")))
-
-    def sides(part: bytes, gram: int) -> list[int]:
-        """Hashes of the gram with ``SIDE`` bytes before it, and behind it, where the segment has them."""
-        found = []
-        if gram >= SIDE:
-            found.append(xxhash.xxh3_64_intdigest(part[gram - SIDE:gram + GRAM], 1) >> 1)
-        if gram + GRAM + SIDE <= len(part):
-            found.append(xxhash.xxh3_64_intdigest(part[gram:gram + GRAM + SIDE], 2) >> 1)
-        return found
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, wanted in zip(*batch.columns):
-                raw, rows = text.as_py().encode(), []
-                for w in wanted.as_py():
-                    part = raw[w["start"]:w["start"] + w["windows"] + WINDOW - 1]
-                    rows.append((w["key"], w["digest"], sides(part, w["gram"]), part))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(
-                        zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))],
-                    ["key", "digest", "sides", "bytes"])
-
-    cuts = staged(texts.join(wanted, "doc").select("text", "wanted")
-                  .mapInArrow(cut, "key bigint, digest bigint, sides array<bigint>, bytes binary"),
-                  "passage-cuts")
-    sided = cuts.select("key", "digest", F.explode("sides").alias("side"))
-    agreed = sided.groupBy("key", "side").agg((F.min("digest") < F.max("digest")).alias("met")).filter("met")
-    alike = staged(sided.join(agreed, ["key", "side"]).select("key", "digest").distinct(), "passage-alike")
-    sizes = alike.groupBy("key").agg(F.count("*").alias("size"))
-    parts = staged(cuts.drop("sides").join(alike.join(sizes, "key"), ["key", "digest"]), "passage-parts")
-    few, many = parts.filter(F.col("size") <= LARGE_KEY), parts.filter(F.col("size") > LARGE_KEY)
-    total = few.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    batch = F.pmod(F.xxhash64("key"), F.lit(total // BATCH_BYTES + 1))
-    sorted_runs = few.groupBy(batch.alias("batch")).applyInPandas(
-        _repeated, "key bigint, digest bigint, offset bigint, count bigint")
-    windows = staged(many.select("key", "digest", "bytes").mapInArrow(
-        _windows, "key bigint, digest bigint, offset bigint, window binary"), "passage-windows")
-    often = staged(windows.groupBy("window").count().filter("count > 1").select("window"),
-                   "passage-often")
-    counted = windows.join(often, "window").select(
-        "key", "digest", "offset", F.lit(1).cast("bigint").alias("count"))
-    return sorted_runs.unionAll(counted)
+        for doc, text, wanted in zip(*batch.columns):
+            raw, rows, doc = text.as_py().encode(), [], doc.as_py()
+            for w in wanted.as_py():
+                start = w["start"]
+                part = raw[start:start + w["windows"] + WINDOW - 1]
+                rows += [(doc, start + first, core, left) for first, core, left
+                         in blocks(part, w["gram"], GRAM, WINDOW - GRAM + 1, BLOCK)]
+            yield _block_batch(rows, ["doc", "start", "core", "bytes"])
 
 
 def _remove(raw: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -185,13 +195,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .filter("n > 1").select("key", "mixed"), "passage-keys")
     shared = staged(rows.join(keys, "key"), "passage-shared")
     mixed = shared.filter("mixed")
-    # Segments that occur twice as a whole are covered from end to end.
-    twice = (mixed.groupBy("key", "digest").agg(F.count("*").alias("n"), F.max("windows").alias("count"))
-             .filter("n > 1").select("key", "digest", F.lit(0).cast("bigint").alias("offset"), "count"))
-    runs = staged(_repeated_runs(mixed, texts).unionAll(twice), "passage-runs")
+    wanted = mixed.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "gram")).alias("wanted"))
+    cut = staged(texts.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(
+        _segment_blocks, "doc bigint, start bigint, core bigint, bytes binary"), "passage-cuts")
     spans = (shared.filter("not mixed").select("doc", "start", "windows").unionAll(
-        mixed.join(runs, ["key", "digest"])
-        .select("doc", F.col("start") + F.col("offset"), "count"))
+        _repeated_runs(cut, BLOCK).select("doc", F.col("start") + F.col("offset"), "count"))
         .select("doc", F.struct("start", (F.col("start") + F.col("windows") + WINDOW - 1)
                                 .alias("stop")).alias("span"))
         .groupBy("doc").agg(F.collect_list("span").alias("spans")))

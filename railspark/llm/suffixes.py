@@ -10,19 +10,20 @@ begins. No names are given out and nothing is sorted again.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 
-def _lyndon_groups(text: bytes) -> tuple[list[int], list[int], list[int]]:
+def _lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[int], list[int]]:
     """Group of every suffix, length of each group's word, and the groups in descending order.
 
-    Groups start as single bytes and are taken in descending order. Each member of the
+    Groups start as single symbols and are taken in descending order. Each member of the
     group at hand lengthens the word of the nearest suffix to its left that is in a smaller
     group; suffixes so lengthened leave for new groups just above their old ones.
     """
     start: dict[int, list[int]] = defaultdict(list)
-    for i, byte in enumerate(text):
-        start[byte].append(i)
-    members = [start[byte] for byte in sorted(start, reverse=True)]
+    for i, symbol in enumerate(text):
+        start[symbol].append(i)
+    members = [start[symbol] for symbol in sorted(start, reverse=True)]
     count = len(members)
     lengths, above, below = [1] * count, list(range(-1, count - 1)), list(range(1, count + 1))
     if count:
@@ -65,7 +66,7 @@ def _lyndon_groups(text: bytes) -> tuple[list[int], list[int], list[int]]:
     return group, lengths, order
 
 
-def suffix_array(text: bytes) -> list[int]:
+def suffix_array(text: Sequence[int]) -> list[int]:
     """Start of every suffix of ``text`` in lexicographic order."""
     n = len(text)
     group, lengths, descending = _lyndon_groups(text)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -367,6 +368,28 @@ def test_passages_seen_elsewhere_go(spark):
         assert row.n_removed == len(drop)
 
 
+def test_edges_of_a_widespread_passage(spark, monkeypatch):
+    # Many texts share a passage but no longer edge; few blocks may share a core before it is cut again.
+    monkeypatch.setattr(passages, "LARGE_CORE", 3)
+    pick, shared = random.Random(8), prose(31, 60)
+    raw = [(prose(100 + i, 30) + shared[pick.randrange(9):len(shared) - pick.randrange(9)]
+            + prose(200 + i, 30)).encode() for i in range(40)]
+    found = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(raw)], "doc_id bigint, text string")
+    windows = [[t[i:i + passages.WINDOW] for i in range(len(t) - passages.WINDOW + 1)] for t in raw]
+    seen = Counter(w for every in windows for w in every)
+    for row in passages.remove_repeats(found).collect():
+        drop = {j for i, w in enumerate(windows[row.doc_id]) if seen[w] > 1 for j in range(i, i + passages.WINDOW)}
+        assert bytes(row.kept) == bytes(c for i, c in enumerate(raw[row.doc_id]) if i not in drop)
+
+
+def test_blocks_of_a_text_are_few_and_short():
+    # As many blocks as places need, whatever the windows' number, and only the bytes beside the core.
+    text = prose(32, 90).encode()[:passages.WINDOW + 168]
+    cut = list(passages.blocks(text, 168, passages.GRAM, 169, passages.BLOCK))
+    assert len(cut) == 6 and all(len(left) < 2 * passages.BLOCK for *_, left in cut)
+    assert sum(len(left) - passages.BLOCK + 1 for *_, left in cut) == 169
+
+
 def test_language_of_unseen_words():
     endings = {"aa": "la", "bb": "ik", "cc": "os"}
     pick = random.Random(5)
