@@ -20,8 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.llm.tokens import in_parts
-from railspark.llm.words import CACHE_WORDS
+from railspark.llm.words import CACHE_WORDS, in_parts
 
 # Longer runs of letters count as several words.
 WORD = re.compile(r"[^\W\d_]{1,40}")

@@ -26,8 +26,7 @@ from pyspark.sql.types import DoubleType
 
 from railspark.llm.common import staged
 from railspark.llm.dartminhash import mix, signatures
-from railspark.llm.tokens import in_parts
-from railspark.llm.words import CACHE_WORDS
+from railspark.llm.words import CACHE_WORDS, in_parts
 from railspark.operators.components import connected_components
 
 BANDS, BAND_ROWS = 24, 6

@@ -81,6 +81,17 @@ def test_new_words_reach_the_tokenizer_by_distinct_piece():
     assert seen and len(seen) == len(set(seen))
 
 
+def test_pieces_of_many_texts_reach_the_tokenizer_together():
+    path = tokenizer_path("byte_bpe_50k.json")
+    texts = [" ".join(f"{sign}{i % 70_000}" for i in range(200_000)) for sign in "abc"]
+    tokenizer, whole = TextTokenizer.from_file(path), Tokenizer.from_file(path)
+    encode, calls = tokenizer._encode_pieces, []
+    tokenizer._encode_pieces = lambda pieces: calls.append(len(pieces)) or encode(pieces)
+    wanted = whole.encode_batch(texts, add_special_tokens=False)
+    assert list(tokenizer.encode(texts)) == [np.array(e.ids, "<u4").tobytes() for e in wanted]
+    assert len(calls) == 1
+
+
 def test_token_files_keep_order_and_ids(spark, docs, work_dir):
     path = tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs, f"{work_dir}/ids", TextTokenizer.from_file(path), end_id=2)
