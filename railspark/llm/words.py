@@ -18,7 +18,7 @@ import pyarrow as pa
 # Distinct words a Python worker remembers before it starts afresh (about 50 MB).
 CACHE_WORDS = 200_000
 # Characters of text whose words are looked up together; bounds a worker's memory.
-PART_CHARACTERS = 1 << 23
+PART_CHARACTERS = 1 << 22
 
 # Latin, Greek and Cyrillic text, whose letters and numbers are the same in every Unicode version in use.
 _KNOWN = [chr(i) for i in range(0x500)]
@@ -114,36 +114,3 @@ def in_parts(texts: Iterable[str | None], characters: int = 1 << 19) -> Iterator
             part, size = [], 0
     if part:
         yield part
-
-
-# A blank before another white-space character, or at the end of the text.
-_LOOSE_BLANK = re.compile(r" \s| $")
-_WORD_BLANK = re.compile(r" (?=\S)")
-
-
-def cut_words(text: str) -> list[str]:
-    """Cut ``text`` at every blank that a non-blank character follows.
-
-    The usual byte-level split pattern always starts a new piece at such a
-    blank, so the pieces of the text are those of the first word followed by
-    those of ``" " + word`` for all others.
-    """
-    if _LOOSE_BLANK.search(text):
-        return _WORD_BLANK.split(text)
-    return text.split(" ")
-
-
-class WordCache(dict):
-    """Word to packed token ids, computed on first use and bounded in size."""
-
-    def __init__(self, encode, prefix: str = "", size: int = CACHE_WORDS):
-        super().__init__()
-        self._encode, self._prefix, self._size = encode, prefix, size
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._size:
-            self.clear()
-        ids = self._encode(self._prefix + word)
-        if len(word) <= 64:
-            self[word] = ids
-        return ids

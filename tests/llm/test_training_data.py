@@ -81,6 +81,21 @@ def test_new_words_reach_the_tokenizer_by_distinct_piece():
     assert seen and len(seen) == len(set(seen))
 
 
+def test_many_new_pieces_are_merged_side_by_side():
+    pick = random.Random(6)
+    # Made-up texts: syllables, digits, signs and blanks in common and other alphabets, and a few very long words.
+    parts = [*"the ing tion er an é ß жи 中文 ٣ 12 's 're ' , . … \x85 \xa0 \u3000 \x1c".split(" "), "\n", "\t", *" " * 9]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(90))) for _ in range(2000)] + ["", None, "  ", "xyz" * 40]
+    encoder = BytePairEncoder.from_file(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
+    merge, alone = encoder.merge, []
+    encoder.merge = lambda piece: alone.append(piece) or merge(piece)
+    found = list(encoder.encode_many(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain.encode_ordinary(t or "") for t in texts]
+    assert [encoder.decode(ids).decode() for ids in found] == [t or "" for t in texts]
+    assert len([piece for piece in alone if len(piece) <= 32]) < 100
+
+
 def test_pieces_of_many_texts_reach_the_tokenizer_together():
     path = tokenizer_path("byte_bpe_50k.json")
     texts = [" ".join(f"{sign}{i % 70_000}" for i in range(200_000)) for sign in "abc"]
