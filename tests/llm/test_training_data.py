@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from railspark.llm import jobs, language, lines, near_copies, packing, passages, secrets, token_files, topk
+from railspark.llm import (
+    jobs, language, lines, near_copies, packing, passages, secrets, token_files, topk, words)
 from railspark.llm.bpe import SPLIT_PATTERN, BytePairEncoder, decode_ids, encode_texts
 from railspark.llm.fingerprints import INNER, RUN, fingerprint, likeness
 from railspark.llm.suffixes import suffix_array
@@ -107,6 +108,17 @@ def test_pieces_of_many_texts_reach_the_tokenizer_together():
     assert len(calls) == 1
 
 
+def test_parts_of_a_table_do_not_change_its_ids(monkeypatch):
+    # Texts made up for this test: empty ones, blanks at either end, long words.
+    texts = [*ODD, " x", "  x ", "\n x\n", "é" * 50, *map(prose, range(40))]
+    tokenizer = TextTokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    found = list(tokenizer.encode(texts))
+    for characters in (1, 40, 3000):
+        monkeypatch.setattr(words, "PART_CHARACTERS", characters)
+        assert list(tokenizer.encode(texts)) == found
+    assert found == [next(tokenizer.encode([text])) for text in texts]
+
+
 def test_token_files_keep_order_and_ids(spark, docs, work_dir):
     path = tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs, f"{work_dir}/ids", TextTokenizer.from_file(path), end_id=2)
